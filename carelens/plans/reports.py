@@ -125,8 +125,11 @@ def executive_lines(rows: DataFrame) -> DataFrame:
                     sort_order.alias("sort_order"))
 
 
-EXECUTIVE_ORDER = [F.col("region").asc_nulls_last(), F.col("sort_order").asc(),
-                   F.col("office_name").asc_nulls_first()]
+def executive_order() -> list[Column]:
+    """Display order: by region (NULL last), then total, region and office
+    lines, then office name."""
+    return [F.col("region").asc_nulls_last(), F.col("sort_order").asc(),
+            F.col("office_name").asc_nulls_first()]
 
 
 def executive_report_job(spark: SparkSession, base: str) -> DataFrame:
@@ -134,14 +137,14 @@ def executive_report_job(spark: SparkSession, base: str) -> DataFrame:
     from carelens.plans.matching import multi_source_match_job
     matched = multi_source_match_job(spark, base)
     lines = executive_lines(with_offices(matched, Feeds(spark, base).offices))
-    return write_ordered(lines, f"{output_root(spark)}/executive_report", EXECUTIVE_ORDER)
+    return write_ordered(lines, f"{output_root(spark)}/executive_report", executive_order())
 
 
 def executive_claims_report(spark: SparkSession, base: str) -> DataFrame:
     """The report lines only, in display order: each region's total line
     before its offices, the company total last."""
     lines = executive_lines(matched_rows(Feeds(spark, base)))
-    return lines.orderBy(*EXECUTIVE_ORDER).select(
+    return lines.orderBy(*executive_order()).select(
         "line_item", "events", "with_claims", "claims_pct", "sort_order")
 
 
