@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.session import apply_required_conf
+from carelens.sources.fs import is_dir
 from carelens.sources.schemas import SCHEMAS
 
 
@@ -25,13 +26,21 @@ def read_feed(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(feed_path(base, name))
 
 
-def stream_feed(spark: SparkSession, path: str, name: str,
+def stream_feed(spark: SparkSession, base: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a feed folder as a stream of new parquet files."""
+    """Read a feed as a stream of parquet files with its declared schema.
+
+    ``{base}/{name}.parquet`` may be a folder that receives new part files
+    (the usual layout of a landing zone) or a single file, which the file
+    source picks from ``base`` by name.
+    """
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    path = feed_path(base, name)
+    if is_dir(spark, path):
+        return reader.load(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").load(base)
 
 
 @dataclass
