@@ -48,7 +48,7 @@ def merge_newest(spark: SparkSession, incoming: DataFrame, table: str,
     data, stage = f"{table}/{DATA}", f"{table}/{STAGING}/{batch_name}"
     if not exists(spark, f"{stage}/_SUCCESS"):
         rows = incoming
-        if exists(spark, f"{data}/_SUCCESS"):
+        if exists(spark, data):
             stored = spark.read.schema(incoming.schema).parquet(data)
             touched = incoming.select(partition_col).distinct()
             stored = stored.join(touched, partition_col, "left_semi")

@@ -49,12 +49,13 @@ def _start(writer, home: str, available_now: bool):
 
 # --- deduplicated event feed -----------------------------------------------------------
 
-def start_event_dedup(spark: SparkSession, base: str, available_now: bool = True):
+def start_event_dedup(spark: SparkSession, base: str, available_now: bool = True,
+                      max_files: int | None = None):
     """Append each distinct (event_id, created_timestamp) row once to a
     parquet folder.  The file sink's log and the deduplication state make
     a restart emit no row twice."""
     home = stream_home(spark, "event_dedup", base)
-    rows = stream_feed(spark, base, "clinical_events") \
+    rows = stream_feed(spark, base, "clinical_events", max_files) \
         .dropDuplicates(["event_id", "created_timestamp"])
     writer = _start(rows.writeStream.format("parquet").outputMode("append"), home,
                     available_now)
@@ -70,7 +71,8 @@ def event_stream_dedup(spark: SparkSession, base: str) -> DataFrame:
 
 # --- curated event upsert --------------------------------------------------------------
 
-def start_event_upsert(spark: SparkSession, base: str, available_now: bool = True):
+def start_event_upsert(spark: SparkSession, base: str, available_now: bool = True,
+                      max_files: int | None = None):
     """Merge every micro-batch of event versions into the event store and
     append its invalid versions to a quarantine folder (per batch)."""
     home = stream_home(spark, "event_upsert", base)
@@ -82,7 +84,7 @@ def start_event_upsert(spark: SparkSession, base: str, available_now: bool = Tru
             .parquet(f"{home}/quarantine/batch={batch_id}")
         merge_event_versions(batch.sparkSession, table, batch, f"{tag}-{batch_id}")
 
-    stream = stream_feed(spark, base, "clinical_events")
+    stream = stream_feed(spark, base, "clinical_events", max_files)
     writer = _start(stream.writeStream.foreachBatch(upsert), home, available_now)
     return writer.start(), table
 
@@ -100,7 +102,8 @@ MATCH_COLUMNS = ["event_id", "patient_id", "admit_date", "authorization_id",
                  "auth_start_date", "days_apart", "match_rank"]
 
 
-def start_authorization_match(spark: SparkSession, base: str, available_now: bool = True):
+def start_authorization_match(spark: SparkSession, base: str, available_now: bool = True,
+                      max_files: int | None = None):
     """Recompute the best authorization of every event whose version
     changes and upsert it by event_id; the authorizations are a fixed,
     curated table written once."""
@@ -122,7 +125,7 @@ def start_authorization_match(spark: SparkSession, base: str, available_now: boo
         merge_newest(batch.sparkSession, matched.unionByName(gone), table, ["event_id"],
                      [F.col("created_timestamp").desc()], "bucket", f"{tag}-{batch_id}")
 
-    stream = stream_feed(spark, base, "clinical_events")
+    stream = stream_feed(spark, base, "clinical_events", max_files)
     writer = _start(stream.writeStream.foreachBatch(upsert), home, available_now)
     return writer.start(), table
 
@@ -146,14 +149,15 @@ def _rollup_touched(spark: SparkSession, fine: str, rollup_path: str, touched: D
         .partitionBy(partition_col).parquet(rollup_path)
 
 
-def start_hie_lag(spark: SparkSession, base: str, available_now: bool = True):
+def start_hie_lag(spark: SparkSession, base: str, available_now: bool = True,
+                      max_files: int | None = None):
     """Per notice day and encounter, messages and lateness, kept by a
     streaming aggregation; each batch's changed groups are merged into a
     table partitioned by notice month and the per-day rollup is rebuilt for
     the months touched.  Late notices update their own day."""
     home = stream_home(spark, "hie_lag", base)
     fine, daily, tag = f"{home}/encounters", f"{home}/daily", _tag(home)
-    msgs = stream_feed(spark, base, "hie_encounters") \
+    msgs = stream_feed(spark, base, "hie_encounters", max_files) \
         .where(F.col("notified_timestamp").isNotNull()) \
         .dropDuplicates(["hie_encounter_id", "message_type"]) \
         .withColumn("notice_date", F.to_date("notified_timestamp")) \
@@ -190,12 +194,13 @@ def hie_notification_lag_stream(spark: SparkSession, base: str) -> DataFrame:
         F.col("max_lag_days").cast("int").alias("max_lag_days"))
 
 
-def start_intake_volume(spark: SparkSession, base: str, available_now: bool = True):
+def start_intake_volume(spark: SparkSession, base: str, available_now: bool = True,
+                      max_files: int | None = None):
     """Raw rows per (hour, source, event version) counted by a streaming
     aggregation; the hourly rollup is rebuilt for the months touched."""
     home = stream_home(spark, "intake_volume", base)
     fine, hourly, tag = f"{home}/versions", f"{home}/hourly", _tag(home)
-    rows = stream_feed(spark, base, "clinical_events").select(
+    rows = stream_feed(spark, base, "clinical_events", max_files).select(
         F.date_trunc("hour", "created_timestamp").cast("timestamp_ntz").alias("hour"),
         "source_system", "event_id", "created_timestamp",
         (F.col("created_timestamp") > F.date_add("admit_date", 30).cast("timestamp_ntz"))
@@ -230,12 +235,13 @@ def event_intake_volume_stream(spark: SparkSession, base: str) -> DataFrame:
                                              "distinct_rows", "events", "late_rows")
 
 
-def start_claims_resubmission(spark: SparkSession, base: str, available_now: bool = True):
+def start_claims_resubmission(spark: SparkSession, base: str, available_now: bool = True,
+                      max_files: int | None = None):
     """Per claim, versions and first and latest amount and status, kept by a
     streaming aggregation over distinct versions and upserted by claim."""
     home = stream_home(spark, "claims_resubmission", base)
     table, tag = f"{home}/claims", _tag(home)
-    versions = stream_feed(spark, base, "claims") \
+    versions = stream_feed(spark, base, "claims", max_files) \
         .dropDuplicates(["claim_id", "received_timestamp"])
     per = versions.groupBy("claim_id").agg(
         F.max_by("patient_id", "received_timestamp").alias("patient_id"),
