@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carelens.operators.ranking import global_rank
 from carelens.plans.common import output_root, write_table
 from carelens.plans.curation import curated_events
 from carelens.plans.trends import readmission_rows
@@ -88,12 +89,14 @@ def readmission_risk_model(spark: SparkSession, base: str) -> DataFrame:
 
 def roc_auc(scores: DataFrame, labels: DataFrame) -> float:
     """Area under the ROC curve of ``risk_score`` against ``label`` (ties
-    count half), from rank sums over distinct scores."""
-    df = scores.join(labels, "event_id")
-    per = df.groupBy("risk_score").agg(F.sum("label").alias("pos"),
-                                       F.sum(1 - F.col("label")).alias("neg"))
-    w = Window.orderBy("risk_score").rowsBetween(Window.unboundedPreceding, -1)
-    per = per.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0.0)))
-    agg = per.agg(F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2)).alias("u"),
-                  F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
-    return float(agg["u"]) / (agg["p"] * agg["n"])
+    count half), as the Mann-Whitney statistic over mid-ranks.  Ranks come
+    from the parallel ``global_rank``, so no step runs in a single task."""
+    df = scores.join(labels, "event_id").select("event_id", "risk_score", "label")
+    ranked = global_rank(df, "risk_score", descending=False, tiebreak=["event_id"])
+    ties = df.groupBy("risk_score").agg(F.count(F.lit(1)).alias("ties"))
+    mid = ranked.join(ties, "risk_score").withColumn(
+        "mid", F.col("rank_with_gaps") + (F.col("ties") - 1) / 2)
+    agg = mid.agg(F.sum(F.when(F.col("label") == 1, F.col("mid"))).alias("r"),
+                  F.sum("label").alias("p"), F.count(F.lit(1)).alias("n")).first()
+    pos, neg = agg["p"], agg["n"] - agg["p"]
+    return (agg["r"] - pos * (pos + 1) / 2) / (pos * neg)

@@ -40,3 +40,12 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_dir(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Small copy of the tables with NULLs, repeated rows and repeated keys."""
+    path = os.path.join(data_dir(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables")
+    return path
