@@ -185,6 +185,20 @@ def feed_validation_quarantine(spark: SparkSession, base: str) -> DataFrame:
         .select("source", "record_id", "row_version", "reason")
 
 
+
+def claim_submission_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Days from service to the first receipt of each curated claim, per
+    office and service month: claims, mean and maximum lag, and claims
+    first received within 30 days (filing-timeliness monitoring)."""
+    f = Feeds(spark, base)
+    first = f.claims.groupBy("claim_id").agg(F.min("received_timestamp").alias("first_received"))
+    claims = curated_claims(f).join(first, "claim_id").join(
+        f.offices.select("office_id", "office_name"), "office_id", "left") \
+        .withColumn("lag", F.datediff(F.to_date("first_received"), "service_date"))
+    return claims.groupBy("office_name", month_start("service_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("claims"), F.avg("lag").alias("mean_lag_days"),
+        F.max("lag").alias("max_lag_days"), F.count_if(F.col("lag") <= 30).alias("within_30"))
+
 # --- reference SQL (DuckDB) -----------------------------------------------------------
 
 _CTES = f"""
@@ -302,3 +316,13 @@ UNION ALL SELECT 'claims', claim_id, received_timestamp, 'bad_npi' FROM claims
 UNION ALL SELECT 'hie_encounters', hie_encounter_id, notified_timestamp, 'end_before_start'
   FROM hie_encounters WHERE encounter_end < encounter_start
 """
+
+CLAIM_SUBMISSION_LAG_SQL = _CTES + """,
+fr AS (SELECT claim_id, min(received_timestamp) AS fr FROM claims GROUP BY 1),
+r AS (SELECT o.office_name, date_trunc('month', c.service_date)::DATE AS month,
+             date_diff('day', c.service_date, CAST(fr.fr AS DATE)) AS lag
+      FROM cc c JOIN fr USING (claim_id) LEFT JOIN offices o ON c.office_id = o.office_id)
+SELECT office_name, month, count(*) AS claims, avg(lag) AS mean_lag_days,
+       CAST(max(lag) AS INTEGER) AS max_lag_days, count(*) FILTER (WHERE lag <= 30) AS within_30
+FROM r GROUP BY 1, 2
+"""

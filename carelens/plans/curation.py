@@ -43,7 +43,7 @@ def normalise_events(df: DataFrame) -> DataFrame:
 
 def split_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(curated, quarantined) from raw event versions."""
-    current = normalise_events(latest_version(raw, "event_id", "created_timestamp"))
+    current = current_events(raw)
     curated = current.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
     rejected = current.where(F.col("reason").isNotNull()) \
         .select(*EVENT_COLUMNS, "reason")
@@ -60,9 +60,7 @@ def auth_reason() -> Column:
 
 
 def split_authorizations(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    current = latest_version(raw, "authorization_id", "updated_timestamp") \
-        .withColumn("auth_type", as_code("auth_type")) \
-        .withColumn("reason", auth_reason())
+    current = current_authorizations(raw)
     curated = current.where(F.col("reason").isNull()).select(*AUTH_COLUMNS)
     rejected = current.where(F.col("reason").isNotNull()).select(*AUTH_COLUMNS, "reason")
     return curated, rejected
@@ -96,22 +94,52 @@ def first_notice_encounters(feeds: Feeds) -> DataFrame:
 
 # --- queries -----------------------------------------------------------------
 
+def write_split(current: DataFrame, columns: list[str], path: str) -> tuple[DataFrame, DataFrame]:
+    """Write newest versions once, partitioned into valid and quarantined
+    rows, and return (curated, quarantined) read back.  One pass computes
+    both outputs; the curated table is the ``valid=true`` partition."""
+    out = current.select(*columns, "reason",
+                         F.col("reason").isNull().alias("valid"))
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        .partitionBy("valid").parquet(path)
+    stored = current.sparkSession.read.schema(out.schema).parquet(path)
+    curated = stored.where(F.col("valid")).select(*columns)
+    rejected = stored.where(~F.col("valid")).select(*columns, "reason")
+    return curated, rejected
+
+
+def current_events(raw: DataFrame) -> DataFrame:
+    return normalise_events(latest_version(raw, "event_id", "created_timestamp"))
+
+
+def current_authorizations(raw: DataFrame) -> DataFrame:
+    return latest_version(raw, "authorization_id", "updated_timestamp") \
+        .withColumn("auth_type", as_code("auth_type")).withColumn("reason", auth_reason())
+
+
+def write_curated_events(spark: SparkSession, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write the curated events and their quarantine (one pass)."""
+    return write_split(current_events(raw), EVENT_COLUMNS, f"{output_root(spark)}/events")
+
+
+def write_curated_authorizations(spark: SparkSession,
+                                 raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write the curated authorizations and their quarantine (one pass)."""
+    return write_split(current_authorizations(raw), AUTH_COLUMNS,
+                       f"{output_root(spark)}/authorizations")
+
+
 def event_feed_curation(spark: SparkSession, base: str) -> DataFrame:
-    """Curate the clinical event feed and write the curated and quarantine
-    tables; returns the curated table."""
-    curated, rejected = split_events(Feeds(spark, base).clinical_events)
-    root = output_root(spark)
-    write_table(rejected, f"{root}/events_quarantine")
-    return write_table(curated, f"{root}/events_curated")
+    """Curate the clinical event feed and write the curated table with its
+    quarantine (reason per rejected event); returns the curated table.  A
+    rerun replaces the output."""
+    return write_curated_events(spark, Feeds(spark, base).clinical_events)[0]
 
 
 def authorization_feed_curation(spark: SparkSession, base: str) -> DataFrame:
     """Current row per authorization with a normal type; impossible ranges
     go to quarantine."""
-    curated, rejected = split_authorizations(Feeds(spark, base).authorizations)
-    root = output_root(spark)
-    write_table(rejected, f"{root}/authorizations_quarantine")
-    return write_table(curated, f"{root}/authorizations_curated")
+    return write_curated_authorizations(spark, Feeds(spark, base).authorizations)[0]
 
 
 def claims_feed_curation(spark: SparkSession, base: str) -> DataFrame:

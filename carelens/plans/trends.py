@@ -280,6 +280,16 @@ def readmission_report_job(spark: SparkSession, base: str) -> DataFrame:
     return write_table(out, f"{root}/readmission_summary")
 
 
+
+def readmission_rate_by_diagnosis(spark: SparkSession, base: str) -> DataFrame:
+    """Admissions, 30-day readmissions and their rate per diagnosis code and
+    admission year, to see which conditions bring patients back."""
+    rows = readmission_rows(_admissions(Feeds(spark, base)))
+    g = rows.groupBy("diagnosis", F.year("admit_date").alias("admit_year")).agg(
+        F.count(F.lit(1)).alias("admissions"),
+        F.count_if(F.col("readmit_flag") == "READMIT-30").alias("readmit_30"))
+    return g.withColumn("readmit_pct", pct_half_up(F.col("readmit_30"), F.col("admissions")))
+
 # --- reference SQL (DuckDB) -----------------------------------------------------------
 
 def _pct_sql(n: str, d: str) -> str:
@@ -449,3 +459,10 @@ SELECT s.office_id, o.office_name, month, admissions, readmit_30,
        {_pct_sql('readmit_30', 'admissions')} AS readmit_pct
 FROM s LEFT JOIN offices o ON s.office_id = o.office_id
 """
+
+READMISSION_RATE_BY_DIAGNOSIS_SQL = _READMIT + f"""
+SELECT diagnosis, CAST(year(admit_date) AS INTEGER) AS admit_year, count(*) AS admissions,
+       count(*) FILTER (WHERE days_to_readmit <= 30) AS readmit_30,
+       {_pct_sql('count(*) FILTER (WHERE days_to_readmit <= 30)', 'count(*)')} AS readmit_pct
+FROM f GROUP BY 1, 2
+"""

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from carelens.plans import curation
 from carelens.plans.matching import best_authorization_match
-from carelens.sources import SCHEMAS
 from carelens.streaming import jobs
 
 
