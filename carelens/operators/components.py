@@ -49,13 +49,14 @@ def event_graph_components(edges: DataFrame) -> DataFrame:
     edge, label being the smallest vertex of its component."""
     current = edges.where(F.col("u") != F.col("v")).select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
-    rounds = 0
+    rounds, size = 0, current.count()
     while True:
         nxt = _small_star(_large_star(current)).checkpoint()
         rounds += 1
-        same = nxt.count() == current.count() and \
+        nxt_size = nxt.count()
+        same = nxt_size == size and \
             nxt.join(current, ["u", "v"], "left_anti").limit(1).count() == 0
-        current = nxt
+        current, size = nxt, nxt_size
         if same:
             break
     _log.info("components converged after %d rounds", rounds)

@@ -1,10 +1,11 @@
 """Cheap estimates for dashboards: distinct counts, percentiles and heavy
-hitters computed from mergeable sketches.
+hitters.
 
-``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx``
-(Greenwald-Khanna summaries) aggregate partially on each map task and
-merge small sketches after the shuffle, so their cost stays near one scan
-however large a group is, and no group is ever sorted or collected.
+``percentile_approx`` (Greenwald-Khanna summaries) aggregates partially on
+each map task and merges small summaries after the shuffle, so its cost
+stays near one scan however large a group is, and no group is ever sorted
+or collected.  Distinct patients per office-month are counted from
+distinct keys (see that query for why this beats a sketch there).
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import month_start
-from carelens.plans.curation import curated_events, first_notice_encounters
+from carelens.plans.curation import CURATED_EVENTS_SQL, curated_events, first_notice_encounters
 from carelens.plans.trends import patient_costs
 from carelens.sources import Feeds
 
@@ -29,12 +30,26 @@ PERCENTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.00075
 
 
-def approx_distinct_patients_by_office_month(spark: SparkSession, base: str) -> DataFrame:
-    """Events and estimated distinct patients per office and month (NULL
-    and unknown offices are groups of their own)."""
+def approx_distinct_patients_by_office_month(spark: SparkSession, base: str,
+                                             method: str = "distinct_keys") -> DataFrame:
+    """Events and distinct patients per office and month (NULL and unknown
+    offices are groups of their own).
+
+    The default counts distinct (office, month, patient) keys in two
+    aggregates, both combined on the map side.  A 1%-error HyperLogLog
+    sketch is about 12 KB per group and map task, which for many small
+    groups such as office-months shuffles more than the distinct keys
+    themselves, so the exact count is also the cheaper plan here.
+    ``method="sketch"`` uses the sketch instead (for few, huge groups),
+    recounting groups whose estimate is small exactly.
+    """
     events = curated_events(Feeds(spark, base)).select(
         "office_id", month_start("admit_date").alias("month"), "patient_id")
     keys = ["office_id", "month"]
+    if method == "distinct_keys":
+        per = events.groupBy(*keys, "patient_id").agg(F.count(F.lit(1)).alias("n"))
+        return per.groupBy(*keys).agg(F.sum("n").alias("events"),
+                                      F.count(F.lit(1)).alias("approx_patients"))
     est = events.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("events"),
         F.approx_count_distinct("patient_id", DISTINCT_RSD).alias("approx"))
@@ -102,3 +117,12 @@ def frequent_patients_heavy_hitters(spark: SparkSession, base: str) -> DataFrame
     total = counts.select(F.sum("approx_events")).scalar()
     return counts.where(F.col("approx_events") > total * F.lit(HEAVY_SHARE)).select(
         "patient_id", "approx_events", (F.col("approx_events") / total).alias("share"))
+
+
+# Reference SQL (DuckDB) for the default method, which counts exactly.
+APPROX_DISTINCT_PATIENTS_BY_OFFICE_MONTH_SQL = f"""
+WITH ce AS ({CURATED_EVENTS_SQL})
+SELECT office_id, date_trunc('month', admit_date)::DATE AS month, count(*) AS events,
+       count(DISTINCT patient_id) AS approx_patients
+FROM ce GROUP BY 1, 2
+"""

@@ -3,6 +3,7 @@ and the risk model ranks held-out 2024 admissions better than chance."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from carelens.plans import estimates, risk, trends
@@ -10,8 +11,9 @@ from carelens.plans.curation import curated_events, first_notice_encounters
 from carelens.sources import Feeds
 
 
-def test_distinct_patients_within_five_percent(spark, sf001):
-    est = estimates.approx_distinct_patients_by_office_month(spark, sf001)
+@pytest.mark.parametrize("method", ["distinct_keys", "sketch"])
+def test_distinct_patients_within_five_percent(spark, sf001, method):
+    est = estimates.approx_distinct_patients_by_office_month(spark, sf001, method)
     ev = curated_events(Feeds(spark, sf001)).withColumn("month", F.trunc("admit_date", "month"))
     exact = ev.groupBy("office_id", "month").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("patient_id").alias("p"))
