@@ -199,7 +199,7 @@ def claim_submission_lag(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("claims"), F.avg("lag").alias("mean_lag_days"),
         F.max("lag").alias("max_lag_days"), F.count_if(F.col("lag") <= 30).alias("within_30"))
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------
+# --- independent SQL (DuckDB) -----------------------------------------------------------
 
 _CTES = f"""
 WITH ce AS ({CURATED_EVENTS_SQL}), ca AS ({CURATED_AUTHORIZATIONS_SQL}),

@@ -191,7 +191,7 @@ def eligibility_latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return write_table(snap, f"{output_root(spark)}/eligibility_snapshot")
 
 
-# --- reference SQL (DuckDB) over the raw feeds, used to test the plans -------
+# --- independent SQL (DuckDB) over the raw feeds, used to test the plans -------
 
 CURATED_EVENTS_SQL = """
 SELECT event_id, patient_id, et AS event_type, admit_date, discharge_date, office_id,

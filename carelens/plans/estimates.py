@@ -119,7 +119,7 @@ def frequent_patients_heavy_hitters(spark: SparkSession, base: str) -> DataFrame
         "patient_id", "approx_events", (F.col("approx_events") / total).alias("share"))
 
 
-# Reference SQL (DuckDB) for the default method, which counts exactly.
+# Independent SQL (DuckDB) for the default method, which counts exactly.
 APPROX_DISTINCT_PATIENTS_BY_OFFICE_MONTH_SQL = f"""
 WITH ce AS ({CURATED_EVENTS_SQL})
 SELECT office_id, date_trunc('month', admit_date)::DATE AS month, count(*) AS events,

@@ -161,7 +161,7 @@ def cost_cube_by_region_type_month(spark: SparkSession, base: str) -> DataFrame:
                     "cost_missing")
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------
+# --- independent SQL (DuckDB) -------------------------------------------------------
 
 def _pct_sql(n: str, d: str) -> str:
     """100 * n / d rounded half up to one place, computed in integers."""

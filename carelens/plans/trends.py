@@ -290,7 +290,7 @@ def readmission_rate_by_diagnosis(spark: SparkSession, base: str) -> DataFrame:
         F.count_if(F.col("readmit_flag") == "READMIT-30").alias("readmit_30"))
     return g.withColumn("readmit_pct", pct_half_up(F.col("readmit_30"), F.col("admissions")))
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------
+# --- independent SQL (DuckDB) -----------------------------------------------------------
 
 def _pct_sql(n: str, d: str) -> str:
     return (f"CASE WHEN ({d}) IS NULL OR ({d}) = 0 THEN NULL ELSE "

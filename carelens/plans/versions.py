@@ -70,6 +70,6 @@ def event_version_upsert(spark: SparkSession, base: str,
     return curated_store(spark, table)
 
 
-# Reference SQL (DuckDB): whatever the cutoff, the merged store equals the
+# Independent SQL (DuckDB): whatever the cutoff, the merged store equals the
 # curated events over the whole feed.
 EVENT_VERSION_UPSERT_SQL = CURATED_EVENTS_SQL

@@ -273,7 +273,7 @@ def claims_resubmission_stream(spark: SparkSession, base: str) -> DataFrame:
         "last_received", "first_amount", "last_amount", "last_status")
 
 
-# --- reference SQL (DuckDB) for the final results over the whole feed ---------------
+# --- independent SQL (DuckDB) for the final results over the whole feed ---------------
 
 EVENT_STREAM_DEDUP_SQL = """
 SELECT DISTINCT ON (event_id, created_timestamp) * FROM clinical_events
