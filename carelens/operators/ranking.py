@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelens.operators.windows import tier_label
+
 QUARTILE_TIERS = ("Top 25%", "Above Average", "Below Average", "Bottom 25%")
 
 
@@ -145,7 +147,4 @@ def global_rank(df: DataFrame, value: str, descending: bool = True,
 
 def quartile_tier(quartile: Column) -> Column:
     """Label of quartile 1 to 4."""
-    expr = F.lit(None).cast("string")
-    for i, label in reversed(list(enumerate(QUARTILE_TIERS, start=1))):
-        expr = F.when(quartile == i, F.lit(label)).otherwise(expr)
-    return expr
+    return tier_label(quartile, QUARTILE_TIERS)

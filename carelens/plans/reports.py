@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import pct_half_up
+from carelens.operators.levels import (
+    cube_summary, hierarchy_summary, label_levels, rollup_summary, totals_by,
+)
 from carelens.plans.common import output_root, write_ordered
 from carelens.plans.curation import CURATED_EVENTS_SQL, curated_events
 from carelens.plans.matching import _COUNTS, source_counts
@@ -51,11 +54,10 @@ def office_totals(spark: SparkSession, base: str) -> DataFrame:
     """Events, total and average cost per office plus a company total line
     (a real NULL office also reads COMPANY TOTAL), ordered by that label."""
     rows = report_rows(Feeds(spark, base))
-    g = rows.groupingSets([["office_name"], []], "office_name").agg(
+    g = totals_by(rows, "office_name", [
         F.count(F.lit(1)).alias("event_count"), F.sum("cost").alias("total_cost"),
-        F.count("cost").alias("n_cost"))
-    out = g.select(F.coalesce("office_name", F.lit(COMPANY_TOTAL)).alias("office_name"),
-                   "event_count", "total_cost",
+        F.count("cost").alias("n_cost")], COMPANY_TOTAL)
+    out = g.select("office_name", "event_count", "total_cost",
                    mean_half_up(F.col("total_cost"), F.col("n_cost")).alias("avg_cost"))
     return out.orderBy("office_name")
 
@@ -64,14 +66,12 @@ def region_office_match_hierarchy(spark: SparkSession, base: str) -> DataFrame:
     """Events and claims capture by region, office and match type with
     subtotals at each level and a grand total."""
     rows = matched_rows(Feeds(spark, base))
-    dims = ["region", "office_name", "match_type"]
-    g = rows.groupingSets([dims, dims[:2], dims[:1], []], *dims).agg(
-        F.count(F.lit(1)).alias("event_count"), F.sum("has_claims").alias("claimed"))
-    return g.select(
-        F.coalesce("region", F.lit("ALL REGIONS")).alias("region"),
-        F.coalesce("office_name", F.lit("ALL OFFICES")).alias("office_name"),
-        F.coalesce("match_type", F.lit("ALL TYPES")).alias("match_type"),
-        "event_count", pct_half_up(F.col("claimed"), F.col("event_count")).alias("claims_pct"))
+    g = hierarchy_summary(
+        rows, ["region", "office_name", "match_type"],
+        [F.count(F.lit(1)).alias("event_count"), F.sum("has_claims").alias("claimed")],
+        {"region": "ALL REGIONS", "office_name": "ALL OFFICES", "match_type": "ALL TYPES"})
+    return g.select("region", "office_name", "match_type", "event_count",
+                    pct_half_up(F.col("claimed"), F.col("event_count")).alias("claims_pct"))
 
 
 def labelled_rollup_levels(spark: SparkSession, base: str) -> DataFrame:
@@ -79,33 +79,24 @@ def labelled_rollup_levels(spark: SparkSession, base: str) -> DataFrame:
     total, each row labelled by level; details precede their subtotal and
     the grand total comes last."""
     rows = report_rows(Feeds(spark, base))
-    g = rows.groupingSets([["region", "office_name"], ["region"], []],
-                          "region", "office_name").agg(
-        F.count(F.lit(1)).alias("event_count"),
-        F.grouping("region").alias("g_region"), F.grouping("office_name").alias("g_office"))
-    level = (F.when(F.col("g_region") == 1, "GRAND TOTAL")
-             .when(F.col("g_office") == 1, "REGION SUBTOTAL").otherwise("DETAIL"))
-    return g.orderBy("g_region", F.col("region").asc_nulls_last(), "g_office",
-                     F.col("office_name").asc_nulls_last()) \
-        .select("region", "office_name", "event_count", level.alias("row_level"))
+    return label_levels(rows, ["region", "office_name"],
+                        [F.count(F.lit(1)).alias("event_count")],
+                        ["DETAIL", "REGION SUBTOTAL", "GRAND TOTAL"])
 
 
 def region_office_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Events per prefix of (region, office) labelled TOTAL and SUBTOTAL."""
     rows = report_rows(Feeds(spark, base))
-    g = rows.rollup("region", "office_name").agg(F.count(F.lit(1)).alias("event_count"))
-    return g.select(F.coalesce("region", F.lit("TOTAL")).alias("region"),
-                    F.coalesce("office_name", F.lit("SUBTOTAL")).alias("office_name"),
-                    "event_count")
+    return rollup_summary(rows, ["region", "office_name"],
+                          [F.count(F.lit(1)).alias("event_count")],
+                          {"region": "TOTAL", "office_name": "SUBTOTAL"})
 
 
 def region_match_cube(spark: SparkSession, base: str) -> DataFrame:
     """Events by region and match type with totals on both (long form)."""
     rows = matched_rows(Feeds(spark, base))
-    g = rows.cube("region", "match_type").agg(F.count(F.lit(1)).alias("event_count"))
-    return g.select(F.coalesce("region", F.lit("ALL")).alias("region"),
-                    F.coalesce("match_type", F.lit("ALL")).alias("match_type"),
-                    "event_count")
+    return cube_summary(rows, ["region", "match_type"],
+                        [F.count(F.lit(1)).alias("event_count")], "ALL")
 
 
 def executive_lines(rows: DataFrame) -> DataFrame:

@@ -10,21 +10,22 @@ patient ranking uses the parallel ``global_rank``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import month_start, pct_half_up
 from carelens.operators.dedup import top_per_group
-from carelens.operators.ranking import global_rank, quartile_tier, rank_small
+from carelens.operators.ranking import QUARTILE_TIERS, global_rank, quartile_tier, rank_small
+from carelens.operators.windows import (
+    compare_to_group, next_in_order, percent_of_total, period_change, quantile_tiers,
+    running_totals,
+)
 from carelens.plans.common import output_root, write_ordered, write_table
 from carelens.plans.curation import (
     CURATED_CLAIMS_SQL, CURATED_EVENTS_SQL, EVENT_COLUMNS, curated_claims, curated_events,
 )
 from carelens.sources import Feeds
 
-ALL_ROWS = (Window.unboundedPreceding, Window.currentRow)
-
-
 def latest_event_per_patient_day(spark: SparkSession, base: str) -> DataFrame:
     """Most recently recorded raw row per (patient, admission date); rows
     with no admission date form one group per patient."""
@@ -61,10 +62,8 @@ def last_admission_per_patient(spark: SparkSession, base: str) -> DataFrame:
 def running_costs(events: DataFrame, keys: list[str]) -> DataFrame:
     daily = events.groupBy(*keys, F.col("admit_date").alias("event_date")).agg(
         F.sum("cost").alias("daily_cost"))
-    w = Window.partitionBy(*keys).orderBy("event_date").rowsBetween(*ALL_ROWS)
-    return daily.select(*keys, "event_date", "daily_cost",
-                        F.sum("daily_cost").over(w).alias("running_total"),
-                        F.count(F.lit(1)).over(w).alias("running_count"))
+    return running_totals(daily, "event_date", "daily_cost", keys).select(
+        *keys, "event_date", "daily_cost", "running_total", "running_count")
 
 
 def daily_cost_running_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -90,11 +89,8 @@ def monthly_counts(events: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def with_previous(counts: DataFrame, keys: list[str]) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy("month_year")
-    prev = F.lag("event_count").over(w)
-    return counts.withColumn("prev_month", prev) \
-        .withColumn("month_change", F.col("event_count") - F.col("prev_month")) \
-        .withColumn("pct_change", pct_half_up(F.col("month_change"), F.col("prev_month")))
+    return period_change(counts, "month_year", "event_count", keys,
+                         names=("prev_month", "month_change", "pct_change"))
 
 
 def monthly_event_change(spark: SparkSession, base: str) -> DataFrame:
@@ -106,11 +102,8 @@ def monthly_event_change(spark: SparkSession, base: str) -> DataFrame:
 def next_month_event_change(spark: SparkSession, base: str) -> DataFrame:
     """Events per month against the following reported month."""
     counts = monthly_counts(curated_events(Feeds(spark, base)), [])
-    nxt = F.lead("event_count").over(Window.orderBy("month_year"))
-    return counts.withColumn("next_month", nxt) \
-        .withColumn("change_to_next", F.col("next_month") - F.col("event_count")) \
-        .withColumn("pct_change_to_next", pct_half_up(F.col("change_to_next"),
-                                                      F.col("event_count"))) \
+    return period_change(counts, "month_year", "event_count", following=True,
+                         names=("next_month", "change_to_next", "pct_change_to_next")) \
         .select("month_year", "event_count", "next_month", "change_to_next",
                 "pct_change_to_next")
 
@@ -145,24 +138,14 @@ def office_rates(feeds: Feeds) -> DataFrame:
 
 
 def vs_region(rates: DataFrame) -> DataFrame:
-    """Compare each rate with the unweighted mean of its region's rates.
-    The comparison is exact (rate * offices >= sum of rates in decimals), so
-    an office exactly at the mean is Above Average."""
-    w = Window.partitionBy("region")
-    rate = F.col("capture_rate").cast("decimal(10,1)")
-    total, n = F.sum(rate).over(w), F.count(rate).over(w)
-    avg = total.cast("double") / n
-    return rates.withColumns({
-        "region_avg": avg,
-        "vs_region_avg": F.col("capture_rate") - avg,
-        "performance": F.when(rate * n >= total, "Above Average").otherwise("Below Average"),
-    })
+    """Compare each rate with the unweighted mean of its region's rates
+    (exactly, so an office at the mean is Above Average)."""
+    return compare_to_group(rates, ["region"], "capture_rate",
+                            names=("region_avg", "vs_region_avg", "performance"))
 
 
 def with_quartiles(rates: DataFrame) -> DataFrame:
-    w = Window.orderBy(F.col("capture_rate").desc_nulls_last(), F.col("office_name").asc())
-    return rates.withColumn("quartile", F.ntile(4).over(w)) \
-        .withColumn("tier", quartile_tier(F.col("quartile")))
+    return quantile_tiers(rates, "capture_rate", QUARTILE_TIERS, ["office_name"])
 
 
 def office_rate_vs_region(spark: SparkSession, base: str) -> DataFrame:
@@ -188,9 +171,7 @@ def office_share_of_events(spark: SparkSession, base: str) -> DataFrame:
     """Each office's events and share of all events, largest first."""
     counts = _office_events(Feeds(spark, base)).groupBy("office_name").agg(
         F.count(F.lit(1)).alias("event_count"))
-    total = F.sum("event_count").over(Window.partitionBy())
-    return counts.withColumn("company_total", total) \
-        .withColumn("pct_of_total", pct_half_up(F.col("event_count"), F.col("company_total"))) \
+    return percent_of_total(counts, "event_count", total_col="company_total") \
         .orderBy(F.col("event_count").desc())
 
 
@@ -231,19 +212,9 @@ def patient_cost_quartiles(spark: SparkSession, base: str) -> DataFrame:
 
 def next_admission(adm: DataFrame) -> DataFrame:
     """Attach next_admit_date: the admit date of the patient's following
-    admission in (admit_date, event_id) order.
-
-    Admissions sharing a day follow each other, so only the last of a day
-    looks at the next day.  Ordering distinct days per patient keeps the
-    window bounded by the calendar even for a patient with huge volume.
-    """
-    days = adm.groupBy("patient_id", "admit_date").agg(F.max("event_id").alias("__last"))
-    w = Window.partitionBy("patient_id").orderBy("admit_date")
-    days = days.withColumn("__next_day", F.lead("admit_date").over(w))
-    out = adm.join(days, ["patient_id", "admit_date"], "inner")
-    nxt = F.when(F.col("event_id") < F.col("__last"), F.col("admit_date")) \
-        .otherwise(F.col("__next_day"))
-    return out.withColumn("next_admit_date", nxt).drop("__last", "__next_day")
+    admission in (admit_date, event_id) order (bounded per patient by the
+    calendar, see ``next_in_order``)."""
+    return next_in_order(adm, ["patient_id"], "admit_date", "event_id", "next_admit_date")
 
 
 def readmission_rows(adm: DataFrame, within_days: int = 30) -> DataFrame:
