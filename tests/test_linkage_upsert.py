@@ -79,3 +79,17 @@ def test_rerun_of_a_batch_reuses_its_staging_copy(spark):
     first = sorted(map(tuple, versions.curated_store(spark, table).collect()))
     versions.merge_event_versions(spark, table, late, "b1")
     assert sorted(map(tuple, versions.curated_store(spark, table).collect())) == first
+
+
+def test_components_of_a_long_shuffled_chain(spark):
+    rng = random.Random(9)
+    ids = list(range(200))
+    rng.shuffle(ids)
+    # A path e0 - r0 - e1 - r1 - ... whose event ids are in random order.
+    edges = []
+    for i in range(len(ids) - 1):
+        edges += [(ids[i], "r", i), (ids[i + 1], "r", i)]
+    df = spark.createDataFrame(edges, "event_id long, source string, record_id long")
+    left, right = bipartite_components(df, "event_id", ["source", "record_id"])
+    assert {r["component_id"] for r in left.collect()} == {0}
+    assert {r["component_id"] for r in right.collect()} == {0}
