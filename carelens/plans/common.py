@@ -21,7 +21,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     from stored data rather than recomputing the plan.
     """
     out = df.sortWithinPartitions(*order_by) if order_by else df
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

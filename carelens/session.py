@@ -6,15 +6,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC for date arithmetic, AQE for runtime
-# re-planning (partition coalescing, skew-join splitting) and dynamic
-# partition overwrite so a rerun replaces only the partitions it writes.
+# Settings every job relies on: UTC for date arithmetic and AQE for runtime
+# re-planning (partition coalescing, skew-join splitting).  Writes choose
+# static or dynamic partition overwrite explicitly, per write.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     # Streaming state (deduplication keys, per-claim aggregates) can grow
     # with the feed; RocksDB keeps it on local disk instead of the heap.
