@@ -149,5 +149,7 @@ def merge_intervals(df: DataFrame, keys: Sequence[str], start: str, end: str,
     if id_col:
         out.append(F.min_by("__id", "__start").alias("first_id"))
     if sum_col:
-        out.append(F.sum("__sum").alias("total"))
+        # Summing the per-day sums again widens a decimal; keep the type a
+        # single sum over the rows would have.
+        out.append(F.sum("__sum").cast(days.schema["__sum"].dataType).alias("total"))
     return islands.groupBy(*keys, "__island").agg(*out).drop("__island")
