@@ -62,7 +62,7 @@ def compare_to_group(df: DataFrame, keys: Sequence[str], value: str,
     w = Window.partitionBy(*keys)
     v = F.col(value).cast(f"decimal(20,{scale})")
     total, n = F.sum(v).over(w), F.count(v).over(w)
-    avg = total.cast("double") / n
+    avg = F.try_divide(total.cast("double"), F.when(n != 0, n.cast("double")))
     a, d, p = names
     return df.withColumns({
         a: avg, d: F.col(value) - avg,
