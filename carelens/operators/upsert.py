@@ -45,7 +45,9 @@ def merge_newest(spark: SparkSession, incoming: DataFrame, table: str,
                  batch_name: str) -> None:
     """Merge ``incoming`` into ``{table}/data`` keeping, per ``key``, the
     first row in ``order`` (newest first).  ``partition_col`` must be a
-    function of the key, so a key always lives in one partition."""
+    function of the key, so a key always lives in one partition.
+    ``batch_name`` must identify the batch's content: a complete staging
+    copy under that name is reused as the merge result."""
     apply_required_conf(spark)
     data, stage = f"{table}/{DATA}", f"{table}/{STAGING}/{batch_name}"
     if not exists(spark, f"{stage}/_SUCCESS"):

@@ -11,6 +11,9 @@ boundaries, order or repeats.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,11 +65,13 @@ def event_version_upsert(spark: SparkSession, base: str,
     merge the versions recorded at or after it; returns the stored table."""
     raw = Feeds(spark, base).clinical_events
     t = F.lit(cutoff).cast("timestamp_ntz")
-    table = work_path(spark, "tables", "event_store")
+    digest = hashlib.sha1(base.encode()).hexdigest()[:12]
+    table = work_path(spark, "tables", "event_store", digest)
     init_event_store(spark, table, raw.where(F.col("created_timestamp") < t))
-    tag = "".join(ch for ch in cutoff if ch.isdigit())
+    # The store is rebuilt above, so a staging copy of an earlier call (even
+    # over the same folder, whose files may have changed) must not be reused.
     merge_event_versions(spark, table, raw.where(F.col("created_timestamp") >= t),
-                         f"versions-from-{tag}")
+                         f"versions-{uuid.uuid4().hex}")
     return curated_store(spark, table)
 
 
