@@ -21,11 +21,15 @@ def _labelled(df: DataFrame, labels: Mapping[str, str], rest: Sequence[str]) ->
 
 
 def totals_by(df: DataFrame, dim: str, measures: Sequence[Column],
-              total_label: str) -> DataFrame:
+              total_label: str, totals_last: bool = False) -> DataFrame:
     """One row per ``dim`` value plus a grand total, NULL ``dim`` labelled
-    ``total_label`` (a real NULL reads the same)."""
-    g = df.groupingSets([[dim], []], dim).agg(*measures)
-    rest = [c for c in g.columns if c != dim]
+    ``total_label`` (a real NULL reads the same).  ``totals_last`` orders
+    the rows by ``dim`` with the grand total after every detail row (told
+    apart by ``grouping``, so a real NULL stays among the details)."""
+    g = df.groupingSets([[dim], []], dim).agg(*measures, F.grouping(dim).alias("__total"))
+    if totals_last:
+        g = g.orderBy("__total", F.col(dim).asc_nulls_last())
+    rest = [c for c in g.columns if c not in (dim, "__total")]
     return _labelled(g, {dim: total_label}, rest)
 
 

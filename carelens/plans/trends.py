@@ -217,11 +217,17 @@ def next_admission(adm: DataFrame) -> DataFrame:
     return next_in_order(adm, ["patient_id"], "admit_date", "event_id", "next_admit_date")
 
 
-def readmission_rows(adm: DataFrame, within_days: int = 30) -> DataFrame:
+def readmission_rows(adm: DataFrame, within_days: int = 30,
+                     min_days: int | None = None) -> DataFrame:
+    """Admissions with next_admit_date, days_to_readmit and readmit_flag.
+    A stay is flagged when the gap is at most ``within_days``; overlapping
+    stays (negative gaps) count unless ``min_days`` sets a lower bound."""
     gap = F.datediff("next_admit_date", "discharge_date")
+    flagged = F.col("days_to_readmit") <= within_days
+    if min_days is not None:
+        flagged = flagged & (F.col("days_to_readmit") >= min_days)
     return next_admission(adm).withColumn("days_to_readmit", gap) \
-        .withColumn("readmit_flag", F.when(F.col("days_to_readmit") <= within_days,
-                                           "READMIT-30").otherwise("OK"))
+        .withColumn("readmit_flag", F.when(flagged, f"READMIT-{within_days}").otherwise("OK"))
 
 
 def readmission_flags(spark: SparkSession, base: str) -> DataFrame:

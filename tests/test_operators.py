@@ -24,6 +24,9 @@ def test_totals_and_hierarchy(spark):
     got = sorted(tuple(r) for r in totals_by(df, "region", [F.sum("n").alias("n")], "ALL")
                  .collect())
     assert got == [("ALL", 4), ("ALL", 10), ("E", 3), ("W", 3)]
+    ordered = [tuple(r) for r in totals_by(df, "region", [F.sum("n").alias("n")], "ALL",
+                                           totals_last=True).collect()]
+    assert ordered == [("E", 3), ("W", 3), ("ALL", 4), ("ALL", 10)]
     levels = hierarchy_summary(df, ["region", "office"], [F.sum("n").alias("n")])
     assert levels.count() == 4 + 3 + 1
 

@@ -23,6 +23,11 @@ def test_readmission_gaps(spark):
     assert [rows[i]["readmit_flag"] for i in range(1, 7)] == [
         "READMIT-30", "READMIT-30", "READMIT-30", "OK", "READMIT-30", "OK"]
     assert str(rows[5]["next_admit_date"]) == "2024-03-18"
+    adm = trends._admissions(trends.Feeds(spark, base))
+    strict = {r["event_id"]: r["readmit_flag"]
+              for r in trends.readmission_rows(adm, min_days=0).collect()}
+    assert [strict[i] for i in range(1, 7)] == [
+        "OK", "READMIT-30", "READMIT-30", "OK", "OK", "OK"]
 
 
 def test_rate_against_region(spark):
