@@ -50,7 +50,7 @@ def provider_attribution_job(spark: SparkSession, base: str) -> DataFrame:
     events = curated_events(f).join(offices, "office_id", "inner")
     visits = events.groupBy("patient_id", "office_id", "office_name").agg(
         F.count(F.lit(1)).alias("visit_count"), F.max("admit_date").alias("last_visit_date"))
-    return write_table(attribute(visits), f"{output_root(spark)}/provider_attribution")
+    return write_table(attribute(visits), f"{output_root(spark, base)}/provider_attribution")
 
 
 def lag_stats(df: DataFrame, keys: list[str], lag: str, notified: F.Column,
@@ -94,7 +94,7 @@ def notification_timing_job(spark: SparkSession, base: str) -> DataFrame:
     """How late HIE notices arrive per facility and month, written as the
     timing table."""
     out = notification_timing(Feeds(spark, base))
-    return write_table(out, f"{output_root(spark)}/notification_timing")
+    return write_table(out, f"{output_root(spark, base)}/notification_timing")
 
 
 def stay_episodes(spark: SparkSession, base: str) -> DataFrame:
@@ -181,7 +181,7 @@ def feed_validation_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Rows of the four encounter feeds that break a rule, with the reason,
     written to the quarantine table."""
     bad = validation_failures(Feeds(spark, base))
-    return write_table(bad, f"{output_root(spark)}/feed_quarantine", partition_by=["source"]) \
+    return write_table(bad, f"{output_root(spark, base)}/feed_quarantine", partition_by=["source"]) \
         .select("source", "record_id", "row_version", "reason")
 
 

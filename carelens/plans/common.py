@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.session import work_path
 
 
-def output_root(spark: SparkSession) -> str:
-    """Folder for the tables the jobs write (below the shared folder)."""
-    return work_path(spark, "tables")
+def output_root(spark: SparkSession, base: str) -> str:
+    """Folder for the tables the jobs write over the feeds in ``base``:
+    below the shared folder, one per input folder, so jobs over different
+    inputs never overwrite each other's tables."""
+    return work_path(spark, "tables", hashlib.sha1(base.encode()).hexdigest()[:12])
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,

@@ -117,35 +117,37 @@ def current_authorizations(raw: DataFrame) -> DataFrame:
         .withColumn("auth_type", as_code("auth_type")).withColumn("reason", auth_reason())
 
 
-def write_curated_events(spark: SparkSession, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Write the curated events and their quarantine (one pass)."""
-    return write_split(current_events(raw), EVENT_COLUMNS, f"{output_root(spark)}/events")
+def write_curated_events(raw: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write the curated events and their quarantine below ``root`` (one
+    pass)."""
+    return write_split(current_events(raw), EVENT_COLUMNS, f"{root}/events")
 
 
-def write_curated_authorizations(spark: SparkSession,
-                                 raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Write the curated authorizations and their quarantine (one pass)."""
-    return write_split(current_authorizations(raw), AUTH_COLUMNS,
-                       f"{output_root(spark)}/authorizations")
+def write_curated_authorizations(raw: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write the curated authorizations and their quarantine below ``root``
+    (one pass)."""
+    return write_split(current_authorizations(raw), AUTH_COLUMNS, f"{root}/authorizations")
 
 
 def event_feed_curation(spark: SparkSession, base: str) -> DataFrame:
     """Curate the clinical event feed and write the curated table with its
     quarantine (reason per rejected event); returns the curated table.  A
     rerun replaces the output."""
-    return write_curated_events(spark, Feeds(spark, base).clinical_events)[0]
+    return write_curated_events(Feeds(spark, base).clinical_events,
+                                output_root(spark, base))[0]
 
 
 def authorization_feed_curation(spark: SparkSession, base: str) -> DataFrame:
     """Current row per authorization with a normal type; impossible ranges
     go to quarantine."""
-    return write_curated_authorizations(spark, Feeds(spark, base).authorizations)[0]
+    return write_curated_authorizations(Feeds(spark, base).authorizations,
+                                        output_root(spark, base))[0]
 
 
 def claims_feed_curation(spark: SparkSession, base: str) -> DataFrame:
     """Current version per claim with trimmed billing NPIs."""
     curated = curated_claims(Feeds(spark, base))
-    return write_table(curated, f"{output_root(spark)}/claims_curated")
+    return write_table(curated, f"{output_root(spark, base)}/claims_curated")
 
 
 def registry_current(registry: DataFrame) -> DataFrame:
@@ -167,7 +169,7 @@ def registry_current(registry: DataFrame) -> DataFrame:
 def registry_current_providers(spark: SparkSession, base: str) -> DataFrame:
     """Current registry row per NPI, written as the current registry table."""
     cur = registry_current(Feeds(spark, base).provider_registry)
-    return write_table(cur, f"{output_root(spark)}/registry_current")
+    return write_table(cur, f"{output_root(spark, base)}/registry_current")
 
 
 def eligibility_snapshot(elig: DataFrame) -> DataFrame:
@@ -188,7 +190,7 @@ def eligibility_snapshot(elig: DataFrame) -> DataFrame:
 def eligibility_latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Current eligibility provider list, replacing the previous snapshot."""
     snap = eligibility_snapshot(Feeds(spark, base).eligibility_npis)
-    return write_table(snap, f"{output_root(spark)}/eligibility_snapshot")
+    return write_table(snap, f"{output_root(spark, base)}/eligibility_snapshot")
 
 
 # --- independent SQL (DuckDB) over the raw feeds, used to test the plans -------

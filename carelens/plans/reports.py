@@ -128,7 +128,7 @@ def executive_report_job(spark: SparkSession, base: str) -> DataFrame:
     from carelens.plans.matching import multi_source_match_job
     matched = multi_source_match_job(spark, base)
     lines = executive_lines(with_offices(matched, Feeds(spark, base).offices))
-    return write_ordered(lines, f"{output_root(spark)}/executive_report", executive_order())
+    return write_ordered(lines, f"{output_root(spark, base)}/executive_report", executive_order())
 
 
 def executive_claims_report(spark: SparkSession, base: str) -> DataFrame:

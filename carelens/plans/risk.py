@@ -75,7 +75,7 @@ def readmission_risk_model(spark: SparkSession, base: str) -> DataFrame:
     """Fit on 2021-2023 admissions (2024 held out), save the model and
     write a risk score for every 2024 admission with a discharge date."""
     adm = curated_events(Feeds(spark, base)).where(F.col("event_type") == "ADMISSION")
-    root = output_root(spark)
+    root = output_root(spark, base)
     feats = write_table(admission_features(adm).where(F.col("los").isNotNull()),
                         f"{root}/readmission_features")
     year = F.year("admit_date")

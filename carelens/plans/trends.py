@@ -118,7 +118,7 @@ def monthly_change_by_office(spark: SparkSession, base: str) -> DataFrame:
 def monthly_trend_job(spark: SparkSession, base: str) -> DataFrame:
     """Write the monthly trend table in month order."""
     trend = monthly_event_change(spark, base)
-    return write_ordered(trend, f"{output_root(spark)}/monthly_trend", ["month_year"])
+    return write_ordered(trend, f"{output_root(spark, base)}/monthly_trend", ["month_year"])
 
 
 # --- office claims capture -------------------------------------------------------------
@@ -182,7 +182,7 @@ def office_performance_job(spark: SparkSession, base: str) -> DataFrame:
     out = ranked.select("region", "office_name", "event_count", "capture_rate", "region_avg",
                         "vs_region_avg", "performance", "rank_with_gaps", "rank_no_gaps",
                         "quartile", "tier")
-    return write_table(out, f"{output_root(spark)}/office_performance")
+    return write_table(out, f"{output_root(spark, base)}/office_performance")
 
 
 # --- patients by cost ------------------------------------------------------------------
@@ -242,7 +242,7 @@ def readmission_report_job(spark: SparkSession, base: str) -> DataFrame:
     """Write the per-stay flags and the admissions and readmission rate per
     office and month; returns the summary."""
     feeds = Feeds(spark, base)
-    root = output_root(spark)
+    root = output_root(spark, base)
     rows = readmission_rows(_admissions(feeds)).select(
         "event_id", "patient_id", "office_id", "admit_date", "discharge_date",
         "next_admit_date", "days_to_readmit", "readmit_flag")
