@@ -273,6 +273,40 @@ def claims_resubmission_stream(spark: SparkSession, base: str) -> DataFrame:
         "last_received", "first_amount", "last_amount", "last_status")
 
 
+
+def start_late_arrivals(spark: SparkSession, base: str, available_now: bool = True,
+                        max_files: int | None = None):
+    """Versions and late versions per admission month and source system,
+    kept by a streaming aggregation over distinct event versions and
+    upserted by (month, source) into a table partitioned by month."""
+    home = stream_home(spark, "late_arrivals", base)
+    table, tag = f"{home}/arrivals", _tag(home)
+    rows = stream_feed(spark, base, "clinical_events", max_files) \
+        .dropDuplicates(["event_id", "created_timestamp"]) \
+        .where(F.col("admit_date").isNotNull()) \
+        .withColumn("delay", F.datediff(F.to_date("created_timestamp"), "admit_date"))
+    per = rows.groupBy(month_start("admit_date").alias("admit_month"), "source_system").agg(
+        F.count(F.lit(1)).alias("versions"), F.count_if(F.col("delay") > 30).alias("late_30"),
+        F.count_if(F.col("delay") > 90).alias("late_90"),
+        F.max("delay").alias("max_delay_days"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        merge_newest(batch.sparkSession, batch, table, ["admit_month", "source_system"],
+                     [F.col("versions").desc()], "admit_month", f"{tag}-{batch_id}")
+
+    writer = _start(per.writeStream.outputMode("update").foreachBatch(sink), home,
+                    available_now)
+    return writer.start(), table
+
+
+def late_event_arrivals_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Late event versions per admission month and source, from the feed
+    read as a stream (same result as the batch measure)."""
+    query, table = start_late_arrivals(spark, base)
+    _run(query)
+    return read_current(spark, table).select(
+        "admit_month", "source_system", "versions", "late_30", "late_90", "max_delay_days")
+
 # --- independent SQL (DuckDB) for the final results over the whole feed ---------------
 
 EVENT_STREAM_DEDUP_SQL = """
@@ -316,3 +350,13 @@ SELECT claim_id, arg_max(patient_id, received_timestamp) AS patient_id,
        arg_max(claim_status, received_timestamp) AS last_status
 FROM v GROUP BY claim_id HAVING count(*) >= 2
 """
+
+LATE_EVENT_ARRIVALS_STREAM_SQL = """
+WITH d AS (SELECT DISTINCT ON (event_id, created_timestamp) * FROM clinical_events),
+r AS (SELECT *, date_diff('day', admit_date, CAST(created_timestamp AS DATE)) AS delay
+      FROM d WHERE admit_date IS NOT NULL)
+SELECT date_trunc('month', admit_date)::DATE AS admit_month, source_system,
+       count(*) AS versions, count(*) FILTER (WHERE delay > 30) AS late_30,
+       count(*) FILTER (WHERE delay > 90) AS late_90, CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM r GROUP BY 1, 2
+"""

@@ -80,3 +80,13 @@ def test_monitoring_streams_count_once_across_batches(spark, sf0001):
     query.awaitTermination()
     assert _rows(jobs.claims_resubmission_stream(spark, dest)) == \
         _rows(jobs.claims_resubmission_stream(spark, sf0001))
+
+
+def test_late_arrivals_stream_equals_batch_measure(spark, sf0001):
+    from carelens.plans.care import late_event_arrivals
+    dest = _land(spark, sf0001, "clinical_events", 4, only=[0, 1, 2])
+    query, _ = jobs.start_late_arrivals(spark, dest, max_files=1)
+    query.awaitTermination()
+    _land(spark, sf0001, "clinical_events", 4, dest=dest, only=[3])
+    got = jobs.late_event_arrivals_stream(spark, dest)
+    assert _rows(got) == _rows(late_event_arrivals(spark, sf0001))
