@@ -90,3 +90,34 @@ def test_late_arrivals_stream_equals_batch_measure(spark, sf0001):
     _land(spark, sf0001, "clinical_events", 4, dest=dest, only=[3])
     got = jobs.late_event_arrivals_stream(spark, dest)
     assert _rows(got) == _rows(late_event_arrivals(spark, sf0001))
+
+
+def test_upsert_restart_after_a_failure_inside_a_batch(spark, sf0001, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from carelens.plans.versions import curated_store
+    dest = _land(spark, sf0001, "clinical_events", 3)
+    real = DataFrameWriter.parquet
+    calls = {"data": 0}
+
+    def flaky(self, path, *args, **kwargs):
+        # Made-up failure for the test: the second replacement of stored
+        # partitions dies after that batch's staging copy is complete.
+        if path.endswith("/store/data"):
+            calls["data"] += 1
+            if calls["data"] == 2:
+                raise RuntimeError("simulated executor loss")
+        return real(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", flaky)
+    query, table = jobs.start_event_upsert(spark, dest, max_files=1)
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert calls["data"] == 2
+    monkeypatch.setattr(DataFrameWriter, "parquet", real)
+    query, table = jobs.start_event_upsert(spark, dest, max_files=1)
+    query.awaitTermination()
+    expected = curation.curated_events(curation.Feeds(spark, sf0001))
+    assert _rows(curated_store(spark, table)) == _rows(expected)
