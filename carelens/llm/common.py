@@ -36,3 +36,13 @@ def id_hash_remainder(divisor: int) -> Column:
     """crc32 of the id as text, modulo ``divisor``: a fixed split of the
     documents into learning and held-out rows (NULL for a NULL id)."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def join_spread(rows: DataFrame, lookup: DataFrame, on: list[str], spread: str,
+                how: str = "left", salts: int = 16) -> DataFrame:
+    """Join ``lookup``, which has each key once, to ``rows``, where one key
+    may hold a large part of all rows: they are spread by a hash of column
+    ``spread`` over ``salts`` tasks, each with its own copy of the key."""
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int"))
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, [*on, "salt"], how).drop("salt")

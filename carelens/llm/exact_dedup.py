@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm.common import read_table, whole_row
+from carelens.llm.common import join_spread, read_table, whole_row
 
 SALTS = 16
 
@@ -40,10 +40,8 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     digest = F.sha2(text, 256)
     groups = copy_groups(docs.select("doc_id", text.alias("text"), digest.alias("digest")))
-    groups = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    rows = docs.select(whole_row(docs).alias("doc"), digest.alias("digest"),
-                       F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt"))
-    joined = rows.join(groups, ["digest", "salt"], "left")
+    rows = docs.select(whole_row(docs).alias("doc"), digest.alias("digest"))
+    joined = join_spread(rows, groups, ["digest"], spread="doc.doc_id", salts=SALTS)
     single = F.col("group_size").isNull()
     keep = F.when(single, F.col("doc.doc_id")).otherwise(F.col("keep_id"))
     return joined.select(
