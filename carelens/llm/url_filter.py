@@ -86,8 +86,8 @@ def rule_index(urls: DataFrame, rules: DataFrame) -> DataFrame:
     without a whole token is filed under the empty one, which every URL is
     looked up by."""
     wanted = rules.select(F.explode("tokens").alias("token")).distinct()
-    seen = urls.select(F.explode("tokens").alias("token")).join(wanted, "token", "left_semi") \
-        .groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    seen = urls.select(F.explode("tokens").alias("token")) \
+        .groupBy("token").agg(F.count(F.lit(1)).alias("n")).join(wanted, "token", "left_semi")
     keys = ["rule", "verdict", "weight", "pattern"]
     return rules.select(*keys, F.explode_outer("tokens").alias("token")) \
         .join(seen, "token", "left").groupBy(*keys) \
