@@ -50,15 +50,14 @@ def round_half_up(c, places: int) -> Column:
 
 
 def pct_half_up(part, whole, places: int = 1) -> Column:
-    """100 * part / whole rounded half up, NULL when whole is 0 or NULL.
-
-    Computed in decimal arithmetic so halves round the same way on every
-    platform (a double 12.25 may be stored as 12.2499...).
-    """
-    num = col(part).cast("decimal(38,0)") * F.lit(100)
-    den = col(whole).cast("decimal(38,0)")
-    ratio = F.try_divide(num, F.when(den != 0, den))
-    return F.round(ratio, places).cast("double")
+    """100 * part / whole rounded half away from zero, NULL when whole is 0
+    or NULL.  Both are whole numbers, and so is the arithmetic: a quotient
+    that is rounded before the last step could end on the wrong side."""
+    num, den = col(part).cast("long"), col(whole).cast("long")
+    size = F.when(den != 0, F.abs(den))
+    steps = F.call_function(
+        "div", F.abs(num) * (200 * 10 ** places) + size, 2 * size)
+    return F.signum(num) * F.signum(den) * steps / 10 ** places
 
 
 def yes_no(c) -> Column:
@@ -71,4 +70,4 @@ def check_mark(c) -> Column:
 
 def valid_npi(c) -> Column:
     """True when the value is exactly ten digits."""
-    return col(c).rlike("^[0-9]{10}$")
+    return col(c).rlike(r"\A[0-9]{10}\z")

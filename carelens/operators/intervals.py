@@ -30,6 +30,13 @@ def _bin(c: Column, bin_days: int) -> Column:
     return F.floor(F.unix_date(c) / F.lit(bin_days)).cast("int")
 
 
+def _bins(start: Column, end: Column, latest: Column, bin_days: int) -> Column:
+    """The bins from ``start`` to ``end``, none after the one of ``latest``
+    but that of ``start``.  ``end`` may lie before ``start``."""
+    stop = F.greatest(F.least(F.greatest(start, end), latest), start)
+    return F.explode(F.sequence(_bin(F.least(start, end), bin_days), _bin(stop, bin_days)))
+
+
 def overlap_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str],
                   left_span: tuple[str, str], right_span: tuple[str, str],
                   null_end: str = "point",
@@ -62,18 +69,12 @@ def overlap_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str],
     if bin_days is None:
         return lft.join(rgt, on=keys, how="inner").where(cond).drop("__r_end")
 
-    if null_end == "open":
-        # An open end reaches as far as the latest left end; clamp it there
-        # so the right side explodes into a bounded number of bins.
-        horizon = left.select(F.max(F.col(le)).alias("m")).scalar()
-        rgt = rgt.withColumn(
-            "__r_end", F.when(F.col(re_).isNull(), F.greatest(F.col(rs), horizon))
-            .otherwise(F.col("__r_end")))
-    l_lo, l_hi = _bin(F.least(ls, le), bin_days), _bin(F.greatest(ls, le), bin_days)
-    r_lo = _bin(F.least(F.col(rs), F.col("__r_end")), bin_days)
-    r_hi = _bin(F.greatest(F.col(rs), F.col("__r_end")), bin_days)
-    lb = lft.withColumn("__bin", F.explode(F.sequence(l_lo, l_hi)))
-    rb = rgt.withColumn("__bin", F.explode(F.sequence(r_lo, r_hi)))
+    # A pair is kept in the bin of its later start, so no interval needs bins
+    # after the latest start of the other side, however far away its end is.
+    last_left = left.select(F.max(F.col(ls))).scalar()
+    last_right = right.select(F.max(F.col(rs))).scalar()
+    lb = lft.withColumn("__bin", _bins(F.col(ls), F.col(le), last_right, bin_days))
+    rb = rgt.withColumn("__bin", _bins(F.col(rs), F.col("__r_end"), last_left, bin_days))
     owner = _bin(F.greatest(F.col(ls), F.col(rs)), bin_days)
     pairs = lb.join(rb, on=[*keys, "__bin"], how="inner") \
         .where(cond & (F.col("__bin") == owner))

@@ -58,7 +58,7 @@ def merge_newest(spark: SparkSession, incoming: DataFrame, table: str,
             stored = stored.join(touched, partition_col, "left_semi")
             rows = stored.unionByName(incoming)
         merged = top_per_group(rows, list(key), list(order))
-        merged.repartition(partition_col).write.mode("overwrite") \
+        merged.hint("rebalance", partition_col).write.mode("overwrite") \
             .partitionBy(partition_col).parquet(stage)
     staged = spark.read.schema(incoming.schema).parquet(stage)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
@@ -67,7 +67,7 @@ def merge_newest(spark: SparkSession, incoming: DataFrame, table: str,
 
 def replace_table(df: DataFrame, table: str, partition_col: str) -> None:
     """Write ``df`` as the whole content of ``{table}/data``."""
-    df.repartition(partition_col).write.mode("overwrite") \
+    df.hint("rebalance", partition_col).write.mode("overwrite") \
         .option("partitionOverwriteMode", "static") \
         .partitionBy(partition_col).parquet(f"{table}/{DATA}")
 

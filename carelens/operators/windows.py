@@ -104,11 +104,12 @@ def next_in_order(df: DataFrame, keys: Sequence[str], order: str, id_col: str,
     order.  Rows sharing an ``order`` value follow each other, so only the
     last of them looks further; ordering the distinct values per key keeps
     the window bounded by the number of distinct values (the calendar, for
-    dates) however many rows a key holds."""
+    dates) however many rows a key holds.  Rows with a NULL key or value have no
+    next one."""
     keys = list(keys)
     days = df.groupBy(*keys, order).agg(F.max(id_col).alias("__last"))
     w = Window.partitionBy(*keys).orderBy(order)
     days = days.withColumn("__next", F.lead(order).over(w))
-    out = df.join(days, [*keys, order], "inner")
+    out = df.join(days, [*keys, order], "left")
     nxt = F.when(F.col(id_col) < F.col("__last"), F.col(order)).otherwise(F.col("__next"))
     return out.withColumn(out_col, nxt).drop("__last", "__next")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,17 +12,18 @@ from carelens.session import work_path
 
 
 def output_root(spark: SparkSession, base: str) -> str:
-    """Folder for the tables the jobs write over the feeds in ``base``:
-    below the shared folder, one per input folder, so jobs over different
-    inputs never overwrite each other's tables."""
-    return work_path(spark, "tables", hashlib.sha1(base.encode()).hexdigest()[:12])
+    """A new folder for the tables of one job run over the feeds in
+    ``base``.  Runs never touch each other's tables, so a result stays
+    readable whatever runs later.  Folder names begin with the time of the
+    run: the last in order is the newest."""
+    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    return work_path(spark, "tables", hashlib.sha1(base.encode()).hexdigest()[:12], run)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 order_by: list | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return it read back.
+    """Write ``df`` as the table at ``path`` and return it read back.
 
-    Overwrite makes a rerun replace its output instead of appending.
     Reading the written files back cuts the lineage, so later steps start
     from stored data rather than recomputing the plan.
     """

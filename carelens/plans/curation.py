@@ -131,8 +131,8 @@ def write_curated_authorizations(raw: DataFrame, root: str) -> tuple[DataFrame,
 
 def event_feed_curation(spark: SparkSession, base: str) -> DataFrame:
     """Curate the clinical event feed and write the curated table with its
-    quarantine (reason per rejected event); returns the curated table.  A
-    rerun replaces the output."""
+    quarantine (reason per rejected event); returns the curated table.  Each
+    run writes its own tables."""
     return write_curated_events(Feeds(spark, base).clinical_events,
                                 output_root(spark, base))[0]
 

@@ -18,51 +18,26 @@ from carelens.plans.curation import CURATED_EVENTS_SQL, curated_events, first_no
 from carelens.plans.trends import patient_costs
 from carelens.sources import Feeds
 
-# Relative standard deviation of the distinct-count sketch (about 1%, so a
-# 5% error bound holds with a wide margin).
-DISTINCT_RSD = 0.01
-# Groups whose estimate is at most this are recounted exactly; sketches are
-# least reliable, and exact counting is cheapest, for small groups.
-EXACT_BELOW = 200
 # Accuracy parameter of percentile_approx: rank error at most 1/accuracy.
 PERCENTILE_ACCURACY = 10_000
 # A patient is a heavy hitter above this share of all events.
 HEAVY_SHARE = 0.00075
 
 
-def approx_distinct_patients_by_office_month(spark: SparkSession, base: str,
-                                             method: str = "distinct_keys") -> DataFrame:
+def approx_distinct_patients_by_office_month(spark: SparkSession, base: str) -> DataFrame:
     """Events and distinct patients per office and month (NULL and unknown
     offices are groups of their own).
 
-    The default counts distinct (office, month, patient) keys in two
-    aggregates, both combined on the map side.  A 1%-error HyperLogLog
-    sketch is about 12 KB per group and map task, which for many small
-    groups such as office-months shuffles more than the distinct keys
-    themselves, so the exact count is also the cheaper plan here.
-    ``method="sketch"`` uses the sketch instead (for few, huge groups),
-    recounting groups whose estimate is small exactly.
+    Counts distinct (office, month, patient) keys in two aggregates, both
+    combined on the map side.  A sketch of 1 % error takes about 12 KB per
+    group and map task; for many small groups that is more to shuffle than
+    the keys, so the exact count is also the cheaper plan.
     """
-    events = curated_events(Feeds(spark, base)).select(
-        "office_id", month_start("admit_date").alias("month"), "patient_id")
-    keys = ["office_id", "month"]
-    if method == "distinct_keys":
-        per = events.groupBy(*keys, "patient_id").agg(F.count(F.lit(1)).alias("n"))
-        return per.groupBy(*keys).agg(F.sum("n").alias("events"),
-                                      F.count(F.lit(1)).alias("approx_patients"))
-    est = events.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("patient_id", DISTINCT_RSD).alias("approx"))
-    small = est.where(F.col("approx") <= EXACT_BELOW).select(
-        F.col("office_id").alias("s_office"), F.col("month").alias("s_month"))
-    on_small = events.join(small, events.office_id.eqNullSafe(small.s_office)
-                           & (events.month == small.s_month), "left_semi")
-    exact = on_small.select(*keys, "patient_id").distinct().groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("exact"))
-    out = est.join(exact, (est.office_id.eqNullSafe(exact.office_id))
-                   & (est.month == exact.month), "left")
-    return out.select(est.office_id, est.month, "events",
-                      F.coalesce("exact", "approx").alias("approx_patients"))
+    per = curated_events(Feeds(spark, base)) \
+        .groupBy("office_id", month_start("admit_date").alias("month"), "patient_id") \
+        .agg(F.count(F.lit(1)).alias("n"))
+    return per.groupBy("office_id", "month").agg(
+        F.sum("n").alias("events"), F.count(F.lit(1)).alias("approx_patients"))
 
 
 def approx_length_of_stay_percentiles(spark: SparkSession, base: str) -> DataFrame:

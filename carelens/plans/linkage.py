@@ -60,9 +60,11 @@ def linked_record_components(spark: SparkSession, base: str) -> DataFrame:
         .otherwise(F.col("component_id")))
     sizes = out.where(F.col("component_id").isNotNull()).groupBy("component_id").agg(
         F.count(F.lit(1)).alias("component_size"))
-    return out.join(sizes, "component_id", "left").select(
-        "source", "record_id", "component_id",
-        F.coalesce("component_size", F.lit(1)).cast("long").alias("component_size"))
+    # Unlinked records share a NULL id and have nothing to look up.
+    alone = out.where(F.col("component_id").isNull()) \
+        .withColumn("component_size", F.lit(1).cast("long"))
+    columns = ["source", "record_id", "component_id", "component_size"]
+    return out.join(sizes, "component_id").select(*columns).unionByName(alone.select(*columns))
 
 
 LINKED_RECORD_COMPONENTS_SQL = f"""

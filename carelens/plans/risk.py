@@ -25,7 +25,7 @@ from carelens.sources import Feeds
 TRAIN_YEARS = (2021, 2023)
 SCORE_YEAR = 2024
 NUMERIC = ["los", "prior_admissions", "prior_365", "prior_90", "days_since_discharge",
-           "had_prior", "same_day_admissions"]
+           "had_prior"]
 CATEGORICAL = ["diagnosis", "office_key", "source_system"]
 
 
@@ -37,7 +37,7 @@ def admission_features(adm: DataFrame) -> DataFrame:
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     by_day = Window.partitionBy("patient_id").orderBy(F.unix_date("admit_date"))
     days = days.select(
-        "patient_id", "admit_date", F.col("n").alias("same_day_admissions"),
+        "patient_id", "admit_date",
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("prior_admissions"),
         F.coalesce(F.sum("n").over(by_day.rangeBetween(-365, -1)), F.lit(0)).alias("prior_365"),
         F.coalesce(F.sum("n").over(by_day.rangeBetween(-90, -1)), F.lit(0)).alias("prior_90"),
@@ -53,8 +53,7 @@ def admission_features(adm: DataFrame) -> DataFrame:
         F.log1p("prior_admissions").alias("prior_admissions"),
         F.log1p("prior_365").alias("prior_365"), F.log1p("prior_90").alias("prior_90"),
         F.log1p(F.greatest(F.coalesce(gap, F.lit(3650)), F.lit(0))).alias("days_since_discharge"),
-        (F.col("last_discharge").isNotNull()).cast("double").alias("had_prior"),
-        F.log1p(F.col("same_day_admissions") - 1).alias("same_day_admissions"))
+        (F.col("last_discharge").isNotNull()).cast("double").alias("had_prior"))
 
 
 def risk_pipeline() -> Pipeline:

@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelens.functions.columns import month_start
 from carelens.operators.upsert import hash_bucket, merge_newest, read_current
 from carelens.plans.common import write_table
-from carelens.plans.curation import CURATED_EVENTS_SQL, curated_authorizations
+from carelens.plans.curation import (
+    CURATED_EVENTS_SQL, EVENT_COLUMNS, curated_authorizations, normalise_events,
+)
 from carelens.plans.matching import BEST_AUTHORIZATION_MATCH_SQL, best_match
 from carelens.plans.versions import curated_store, merge_event_versions, store_rows
 from carelens.session import work_path
@@ -79,10 +81,13 @@ def start_event_upsert(spark: SparkSession, base: str, available_now: bool = Tru
     table, tag = f"{home}/store", _tag(home)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = store_rows(batch)
-        rows.where(F.col("reason").isNotNull()).drop("bucket").write.mode("overwrite") \
+        batch.persist()
+        versions = batch.dropDuplicates(["event_id", "created_timestamp"])
+        normalise_events(versions).where(F.col("reason").isNotNull()) \
+            .select(*EVENT_COLUMNS, "reason").write.mode("overwrite") \
             .parquet(f"{home}/quarantine/batch={batch_id}")
         merge_event_versions(batch.sparkSession, table, batch, f"{tag}-{batch_id}")
+        batch.unpersist()
 
     stream = stream_feed(spark, base, "clinical_events", max_files)
     writer = _start(stream.writeStream.foreachBatch(upsert), home, available_now)
@@ -194,6 +199,13 @@ def hie_notification_lag_stream(spark: SparkSession, base: str) -> DataFrame:
         F.col("max_lag_days").cast("int").alias("max_lag_days"))
 
 
+def _hour(c: str) -> Column:
+    """Start of the hour of a timestamp without time zone.  Truncating would
+    pass through the session's time zone, where an hour may be missing."""
+    past = F.make_dt_interval(F.lit(0), F.lit(0), F.minute(c), F.extract(F.lit("SECOND"), F.col(c)))
+    return F.col(c) - past
+
+
 def start_intake_volume(spark: SparkSession, base: str, available_now: bool = True,
                       max_files: int | None = None):
     """Raw rows per (hour, source, event version) counted by a streaming
@@ -201,7 +213,7 @@ def start_intake_volume(spark: SparkSession, base: str, available_now: bool = Tr
     home = stream_home(spark, "intake_volume", base)
     fine, hourly, tag = f"{home}/versions", f"{home}/hourly", _tag(home)
     rows = stream_feed(spark, base, "clinical_events", max_files).select(
-        F.date_trunc("hour", "created_timestamp").cast("timestamp_ntz").alias("hour"),
+        _hour("created_timestamp").alias("hour"),
         "source_system", "event_id", "created_timestamp",
         (F.col("created_timestamp") > F.date_add("admit_date", 30).cast("timestamp_ntz"))
         .alias("late"))

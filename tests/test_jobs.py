@@ -3,7 +3,7 @@ input folders never disturb each other's tables."""
 
 from __future__ import annotations
 
-from carelens.plans import curation, matching, trends
+from carelens.plans import curation, matching, reports, trends
 
 
 def _rows(df):
@@ -23,3 +23,10 @@ def test_jobs_over_two_folders_keep_their_own_tables(spark, sf0001, sf001):
     large = matching.multi_source_match_job(spark, sf001)
     assert small.count() < large.count()
     assert small.count() == curation.curated_events(curation.Feeds(spark, sf0001)).count()
+
+
+def test_results_outlive_later_jobs(spark, sf0001):
+    held = [job(spark, sf0001) for job in (
+        curation.event_feed_curation, matching.authorization_match_job,
+        matching.multi_source_match_job, reports.executive_report_job)]
+    assert all(df.count() > 0 for df in held)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carelens.plans import curation
 from carelens.plans.matching import best_authorization_match
+from carelens.sources import Feeds
 from carelens.streaming import jobs
 
 
@@ -121,3 +122,28 @@ def test_upsert_restart_after_a_failure_inside_a_batch(spark, sf0001, monkeypatc
     query.awaitTermination()
     expected = curation.curated_events(curation.Feeds(spark, sf0001))
     assert _rows(curated_store(spark, table)) == _rows(expected)
+
+
+def test_every_invalid_version_is_quarantined(spark, sf0001, tmp_path):
+    """Whatever the size of the batches, and also when a newer version of
+    the event is valid."""
+    raw = Feeds(spark, sf0001).clinical_events
+    expected = curation.normalise_events(raw.dropDuplicates(["event_id", "created_timestamp"])) \
+        .where("reason IS NOT NULL").select("event_id", "created_timestamp").collect()
+    landing = str(tmp_path / "in")
+    raw.repartition(3).write.parquet(f"{landing}/clinical_events.parquet")
+    query, table = jobs.start_event_upsert(spark, landing, max_files=1)
+    query.awaitTermination()
+    found = spark.read.parquet(table.removesuffix("store") + "quarantine") \
+        .select("event_id", "created_timestamp").distinct().collect()
+    assert sorted(map(tuple, found)) == sorted(map(tuple, expected)) and found
+
+
+def test_hours_do_not_depend_on_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.sql("SELECT TIMESTAMP_NTZ'2022-03-13 02:30:15.25' AS t")
+        assert str(row.select(jobs._hour("t")).first()[0]) == "2022-03-13 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
