@@ -33,7 +33,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 _LINES = re.compile(r"(\n+)")
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 300_000
+_START, _PAIR, _ONE = 1 << 21, 1 << 22, (1,)
 # Texts are encoded in blocks of about this many characters.
 _BLOCK_CHARS = 2_000_000
 
@@ -60,8 +61,10 @@ class PieceCodec:
         self.ids: dict[str, int] = {}
         self.scores: dict[str, float] = {}
         self.byte_ids = [0] * 256
+        self.pieces = [vocabulary.id_to_piece(k) for k in ids]
+        self.packed_ids = [array("i", [k]).tobytes() for k in ids]
         for k in ids:
-            piece = vocabulary.id_to_piece(k)
+            piece = self.pieces[k]
             if vocabulary.is_byte(k):
                 value = int(piece[3:5], 16)
                 self.byte_ids[value] = k
@@ -79,7 +82,7 @@ class PieceCodec:
             sizes.setdefault(piece[-2:], {1}).add(len(piece))
         self._lengths = {end: sorted(found, reverse=True) for end, found in sizes.items()}
         self._histories: dict[str, tuple[bool, list]] = {}
-        self._stays: dict[tuple[str, str], bool] = {}
+        self._stays: dict[int, bool] = {}
         self._words: dict[str, bytes] = {}
 
     def _merges(self, piece: str) -> tuple[bool, list[tuple[float, str, str]]]:
@@ -119,30 +122,46 @@ class PieceCodec:
             else:
                 begin, j = right_steps[j][1], j + 1
 
-    def encode_sorted(self, words: Iterable[str]) -> Iterator[list[int]]:
-        """Ids of each of the sorted ``words``."""
-        before, last, stays, lengths = "", [""], self._stays, self._lengths
+    def encode_sorted(self, words: Iterable[str]) -> Iterator[bytes]:
+        """Ids of each of the sorted ``words``, as packed 32-bit integers."""
+        ids, lengths, stays = self.ids, self._lengths, self._stays
+        # Per position of the word: the id of the piece that ends there (for a
+        # character without one, a negative number), and all ids up to it.
+        before, last, packed = "", [_START], [b""]
         for word in words:
-            same = len(os.path.commonprefix([before, word]))
-            del last[same + 1:]
+            same = min(len(before), len(word))
+            while not word.startswith(before[:same]):
+                same -= 1
+            del last[same + 1:], packed[same + 1:]
             for end in range(same + 1, len(word) + 1):
-                for size in lengths.get(word[max(0, end - 2):end], (2, 1)):
+                for size in lengths.get(word[max(0, end - 2):end], _ONE):
                     piece = word[end - size:end] if size <= end else ""
-                    if piece in self.ids or size == 1:
-                        pair = last[end - size], piece
-                        open_path = stays.get(pair)
-                        if open_path is None:
-                            open_path = stays[pair] = self._kept_apart(*pair)
-                        if open_path:
-                            last.append(piece)
-                            break
-            before, at, path = word, len(word), []
-            while at:
-                path.append(last[at])
-                at -= len(last[at])
-            yield [k for piece in reversed(path) for k in (
-                [self.ids[piece]] if piece in self.ids
-                else [self.byte_ids[b] for b in piece.encode("utf-8", "replace")])]
+                    k = ids.get(piece)
+                    if k is None:
+                        if size > 1:
+                            continue
+                        k = -1 - ord(piece)
+                    pair = last[end - size] * _PAIR + k
+                    open_path = stays.get(pair)
+                    if open_path is None:
+                        open_path = stays[pair] = self._kept_apart(
+                            self._piece(last[end - size]), piece)
+                    if open_path:
+                        last.append(k)
+                        packed.append(packed[end - size] + self._packed(k))
+                        break
+            before = word
+            yield packed[-1]
+
+    def _piece(self, k: int) -> str:
+        return "" if k == _START else self.pieces[k] if k >= 0 else chr(-1 - k)
+
+    def _packed(self, k: int) -> bytes:
+        """The id, or the ids of the bytes of a character without one."""
+        if k >= 0:
+            return self.packed_ids[k]
+        return array("i", [self.byte_ids[b] for b in chr(-1 - k).encode("utf-8", "replace")]) \
+            .tobytes()
 
     def _split(self, text: str) -> list[str]:
         if not text:
@@ -159,7 +178,7 @@ class PieceCodec:
             self._stays = {} if len(self._stays) > 2 * _KNOWN_WORDS else self._stays
         new = sorted(words - self._words.keys())
         for word, ids in zip(new, self.encode_sorted(new)):
-            self._words[word] = array("i", ids).tobytes()
+            self._words[word] = ids
         return [None if found is None else
                 np.frombuffer(b"".join(map(self._words.__getitem__, found)), np.int32)
                 for found in split]
@@ -206,8 +225,8 @@ def decode_documents(encoded: DataFrame, codec: PieceCodec) -> DataFrame:
 
     @F.arrow_udf(StringType())
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([None if row is None else shared.value.decode(row)
-                         for row in ids.to_pylist()], pa.string())
+        return pa.array([shared.value.decode(row.values.to_pylist()) if row.is_valid else None
+                         for row in ids], pa.string())
 
     return encoded.withColumn("decoded", decode("token_ids"))
 
