@@ -150,7 +150,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: in
     drops = stored(hits.groupBy(F.col("doc_id").alias("of_doc")).agg(
         F.collect_set("key").alias("keys")), "line_drops")
     rows = docs.select(whole_row(docs).alias("doc"))
-    return rows.join(drops, F.col("doc.doc_id") == F.col("of_doc"), "left") \
+    # The same plan at every size: most documents may have lines to drop.
+    return rows.join(drops.hint("merge"), F.col("doc.doc_id") == F.col("of_doc"), "left") \
         .select("doc", _without(min_chars)("doc.text", "keys").alias("cut"))
 
 
