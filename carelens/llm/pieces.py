@@ -31,9 +31,8 @@ from carelens.llm.common import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
-_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-_LINES = re.compile(r"(\n+)")
-_KNOWN_WORDS = 300_000
+_WORD = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n+")
+_KNOWN_WORDS = 500_000
 _START, _PAIR, _ONE = 1 << 21, 1 << 22, (1,)
 # Texts are encoded in blocks of about this many characters.
 _BLOCK_CHARS = 2_000_000
@@ -166,8 +165,7 @@ class PieceCodec:
     def _split(self, text: str) -> list[str]:
         if not text:
             return []
-        marked = MARK + text.replace(" ", MARK)
-        return [word for part in _LINES.split(marked) for word in _WORD.findall(part)]
+        return _WORD.findall(MARK + text.replace(" ", MARK))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """Ids of every text; None for None."""
