@@ -10,6 +10,7 @@ toxic passages stand, although no sentence was ever labelled.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 
 import numpy as np
@@ -37,9 +38,9 @@ def _features(word: str) -> list[str]:
     return [f"={word}", *(word[:n] for n in STEMS if len(word) >= n)]
 
 
-def _sentences(text: str) -> list[set[str]]:
-    """The distinct words of every sentence that has any."""
-    found = (set(_WORD.findall(s)) for s in _SENTENCE.findall(text.lower()))
+def _sentences(text: str) -> list[dict[str, None]]:
+    """The distinct words of every sentence that has any, in their order."""
+    found = (dict.fromkeys(_WORD.findall(s)) for s in _SENTENCE.findall(text.lower()))
     return [words for words in found if words]
 
 
@@ -85,33 +86,39 @@ def fit(texts: list[str], toxic: list[int], steps: int = 300, rate: float = 0.1,
     """Fit sentence weights so that the noisy-or of a document's sentences
     gives its label."""
     y = np.array(toxic, bool)
-    docs = [_sentences(t) for t in texts]
     seen = [Counter(), Counter()]
-    for label, sentences in zip(toxic, docs):
-        seen[label].update({f for words in sentences for w in words for f in _features(w)})
+    # Word and sentence of every word of a sentence, document of every sentence.
+    number_of: dict[str, int] = {}
+    word, sentence, of_doc = array("i"), array("i"), array("i")
+    for k, (text, label) in enumerate(zip(texts, toxic)):
+        sentences = _sentences(text)
+        seen[label].update({f for w in set().union(*sentences) for f in _features(w)})
+        for words in sentences:
+            word.extend([number_of.setdefault(w, len(number_of)) for w in words])
+            sentence.extend([len(of_doc)] * len(words))
+            of_doc.append(k)
     sizes = [max(1, (~y).sum()), max(1, y.sum())]
     gap = {f: abs(seen[1][f] / sizes[1] - seen[0][f] / sizes[0])
            for f in {*seen[0], *seen[1]} if seen[0][f] + seen[1][f] >= MIN_DOCS}
     chosen = sorted(gap, key=lambda f: (-gap[f], f))[:FEATURES]
     number = {f: k for k, f in enumerate(chosen)}
-    feature, sentence, of_doc = [], [], []
-    for k, sentences in enumerate(docs):
-        for words in sentences:
-            own = [number[f] for w in words for f in _features(w) if f in number]
-            feature += own
-            sentence += [len(of_doc)] * len(own)
-            of_doc.append(k)
-    feature, sentence, of_doc = (np.array(x, np.int64) for x in (feature, sentence, of_doc))
+    pairs = [(k, number[f]) for w, k in number_of.items() for f in _features(w) if f in number]
+    of_word, feature = np.array(pairs, np.int64).reshape(-1, 2).T
+    word, sentence, of_doc = (np.array(x, np.int64) for x in (word, sentence, of_doc))
+    known = np.bincount(of_word, minlength=len(number_of))[word] > 0
+    word, sentence = word[known], sentence[known]
     w = np.zeros(len(chosen) + 1)
     w[-1] = -4.0
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        z = w[-1] + np.bincount(sentence, w[feature], minlength=len(of_doc))
-        total = np.bincount(of_doc, np.logaddexp(0, z), minlength=len(docs))
+        of_words = np.bincount(of_word, w[feature], minlength=len(number_of))
+        z = w[-1] + np.bincount(sentence, of_words[word], minlength=len(of_doc))
+        total = np.bincount(of_doc, np.logaddexp(0, z), minlength=len(y))
         pull = np.where(y, -1.0 / np.expm1(np.clip(total, 1e-6, 50)), 1.0)
         slope = pull[of_doc] / (1 + np.exp(-z))
-        grad = np.append(np.bincount(feature, slope[sentence], minlength=len(chosen)),
-                         slope.sum()) / max(1, len(docs))
+        by_word = np.bincount(word, slope[sentence], minlength=len(number_of))
+        grad = np.append(np.bincount(feature, by_word[of_word], minlength=len(chosen)),
+                         slope.sum()) / max(1, len(y))
         grad[:-1] += penalty * w[:-1]
         mean, square = 0.9 * mean + 0.1 * grad, 0.99 * square + 0.01 * grad ** 2
         w -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
