@@ -34,6 +34,7 @@ MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n+")
 _KNOWN_WORDS = 500_000
 _START, _PAIR, _ONE = 1 << 21, 1 << 22, (1,)
+_ENDING = 4
 # Texts are encoded in blocks of about this many characters.
 _BLOCK_CHARS = 2_000_000
 
@@ -75,10 +76,14 @@ class PieceCodec:
                 self.bytes_of[k] = piece.replace(MARK, " ").encode()
         if any(MARK in p.lstrip(MARK) or "\n" in p[:-1] + p[1:] for p in self.ids):
             raise ValueError("the vocabulary has pieces that go on after a space or line break")
-        # Lengths of the pieces that end in the same two characters.
+        # Lengths of the pieces that can end where a word has these last
+        # characters, up to four of them.
         sizes: dict[str, set[int]] = {}
         for piece in self.ids:
-            sizes.setdefault(piece[-2:], {1}).add(len(piece))
+            for n in range(2, min(len(piece), _ENDING) + 1):
+                sizes.setdefault(piece[-n:], {1}).add(len(piece))
+        for end, found in sizes.items():
+            found.update(n for n in range(2, len(end)) if end[-n:] in self.ids)
         self._lengths = {end: sorted(found, reverse=True) for end, found in sizes.items()}
         self._histories: dict[str, tuple[bool, list]] = {}
         self._stays: dict[int, bool] = {}
@@ -133,7 +138,9 @@ class PieceCodec:
                 same -= 1
             del last[same + 1:], packed[same + 1:]
             for end in range(same + 1, len(word) + 1):
-                for size in lengths.get(word[max(0, end - 2):end], _ONE):
+                for size in (lengths.get(word[max(0, end - _ENDING):end])
+                             or lengths.get(word[max(0, end - 3):end])
+                             or lengths.get(word[max(0, end - 2):end], _ONE)):
                     piece = word[end - size:end] if size <= end else ""
                     k = ids.get(piece)
                     if k is None:
@@ -170,7 +177,7 @@ class PieceCodec:
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """Ids of every text; None for None."""
         split = [None if t is None else self._split(t) for t in texts]
-        words = {word for found in split if found for word in found}
+        words = set().union(*filter(None, split))
         if len(self._words) + len(words) > _KNOWN_WORDS:
             self._words = {}
             self._stays = {} if len(self._stays) > 2 * _KNOWN_WORDS else self._stays
