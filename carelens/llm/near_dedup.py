@@ -45,7 +45,7 @@ NEAREST = 4
 # Documents of a bucket that meet in one task: two blocks of this size.
 BLOCK = 1000
 # Shingles whose signatures are computed together.
-_BLOCK_SHINGLES = 1_000_000
+_BLOCK_SHINGLES = 250_000
 _KNOWN_WORDS = 500_000
 
 _NO_PUNCTUATION = string.punctuation.encode()
