@@ -86,6 +86,17 @@ def test_claim_and_hie_without_auth_is_claims_only(spark):
     assert [(r["event_id"], r["claim_count"], r["hie_count"]) for r in rows] == [(1, 1, 1)]
 
 
+def test_match_rules_can_be_replaced(spark):
+    base = write_feeds(spark, {
+        "clinical_events": [event(1, 7, "2024-01-10", "2024-01-15")],
+        "claims": [claim(100, 7, "2024-01-10")],
+        "hie_encounters": [hie(200, 7, "2024-01-09", "2024-01-11")]})
+    rules = (((True, True, None), "billed and notified"),)
+    assert matching.multi_source_match(spark, base, rules).first().match_type == rules[0][1]
+    counts = matching.source_counts(matching.Feeds(spark, base), rules=rules)
+    assert counts.first().match_type == rules[0][1]
+
+
 def test_newest_invalid_version_removes_the_event(spark):
     base = write_feeds(spark, {"clinical_events": [
         event(1, 7, "2024-01-10", "2024-01-15", created="2024-01-01 00:00:00"),
