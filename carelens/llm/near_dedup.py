@@ -21,11 +21,12 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, BinaryType, DoubleType, LongType, StructField, StructType,
@@ -40,10 +41,13 @@ SIMILARITY = 0.8
 # 1 - (1 - 0.8 ** 5) ** 24 = 0.9999.
 BANDS, ROWS = 24, 5
 COMPONENTS = BANDS * ROWS
-# Candidates outside its group that a document is compared with per bucket.
+# Candidates outside its group that a document is compared with per bucket
+# before all others.
 NEAREST = 4
-# Documents of a bucket that meet in one task: two blocks of this size.
+# Documents of a bucket that meet in one task: two blocks of at most this many
+# documents and, where full bags are read, about this many bytes.
 BLOCK = 1000
+BLOCK_BYTES = 8 << 20
 # Shingles whose signatures are computed together.
 _BLOCK_SHINGLES = 250_000
 _KNOWN_WORDS = 500_000
@@ -236,28 +240,98 @@ def _nearest(top: int):
     return nearest
 
 
-def _candidates(members: DataFrame, signed: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different groups to compare next.
+def _compare_all(table: pa.Table) -> pa.Table:
+    """Links (a, b) that join the groups of a bucket, over (band, doc_id,
+    label, block, first, second, bands, bag).
 
-    Buckets that lie within one group have nothing left to find.  Larger
-    ones are cut into blocks, and every two blocks meet in one task.
+    Every two documents of different groups are compared by their full bags,
+    unless an earlier link has joined their groups or they share an earlier
+    band, whose bucket compares them.  Two different blocks only meet each
+    other here.
     """
-    labelled = members.join(labels, "doc_id", "left") \
+    ids, labels, block = (table[c].to_numpy() for c in ("doc_id", "label", "block"))
+    bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    bags = [np.frombuffer(bag.as_buffer(), np.uint32) for bag in table["bag"]]
+    sizes = np.array([len(bag) for bag in bags])
+    known, codes = np.unique(np.concatenate(bags), return_inverse=True)
+    bags = np.split(codes.astype(np.int32), np.cumsum(sizes)[:-1])
+    at = int(np.flatnonzero(bands[0] == table["band"][0].as_py())[0])
+    two_blocks = table["first"][0] != table["second"][0]
+    _, group, members = np.unique(labels, return_inverse=True, return_counts=True)
+    waiting = np.ones(len(ids), bool)
+    own = np.zeros(len(known), bool)
+    a, b = [], []
+    # Small groups first: what is left at last is one group and needs no look.
+    for k in np.argsort(members[group], kind="stable"):
+        waiting[k] = False
+        others = waiting & (labels != labels[k]) \
+            & (np.minimum(sizes, sizes[k]) >= SIMILARITY * np.maximum(sizes, sizes[k]))
+        if two_blocks:
+            others &= block != block[k]
+        others = np.flatnonzero(others)
+        others = others[~(bands[others, :at] == bands[k, :at]).any(axis=1)]
+        if not len(others):
+            continue
+        own[bags[k]] = True
+        starts = np.cumsum(sizes[others]) - sizes[others]
+        shared = np.add.reduceat(own[np.concatenate([bags[j] for j in others])], starts,
+                                 dtype=np.int64)
+        own[bags[k]] = False
+        for j in others[shared / (sizes[others] + sizes[k] - shared) >= SIMILARITY]:
+            if labels[j] != labels[k]:
+                a.append(min(ids[j], ids[k]))
+                b.append(max(ids[j], ids[k]))
+                labels = np.where(labels == labels[j], labels[k], labels)
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``members`` with the label of their group, which is their own id at first."""
+    return members.join(labels, "doc_id", "left") \
         .withColumn("label", F.coalesce("label", "doc_id"))
+
+
+def _block_pairs(labelled: DataFrame, part: Column, least: int) -> DataFrame:
+    """(band, doc_id, label, block, first, second) of the buckets with at
+    least ``least`` documents, once for every two blocks that meet.
+
+    Buckets that lie within one group have nothing left to find.  Larger
+    ones are cut into blocks, and every two blocks meet in one task.  A
+    document fills ``part`` of a block.
+    """
     mixed = labelled.groupBy("band").agg(
-        F.min("label").alias("low"), F.max("label").alias("high"),
-        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).where("low < high")
+        F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("n"),
+        F.ceil(F.sum(part)).cast("int").alias("blocks")).where(f"low < high AND n >= {least}")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     numbers = F.sequence(F.lit(0), F.col("blocks") - 1)
-    rows = join_spread(labelled, mixed.select("band", "blocks"), ["band"], "doc_id", "inner") \
+    return join_spread(labelled, mixed.select("band", "blocks"), ["band"], "doc_id", "inner") \
         .withColumn("block", block).withColumn("other", F.explode(numbers)) \
-        .select("band", "doc_id", "label", F.least("block", "other").alias("first"),
+        .select("band", "doc_id", "label", "block", F.least("block", "other").alias("first"),
                 F.greatest("block", "other").alias("second"))
+
+
+def _candidates(members: DataFrame, signed: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different groups to compare next."""
+    rows = _block_pairs(_labelled(members, labels), F.lit(1 / BLOCK), 2).drop("block")
     return rows.join(signed.select("doc_id", "signature"), "doc_id") \
         .groupBy("band", "first", "second").applyInArrow(_nearest(NEAREST), "a long, b long") \
         .distinct()
 
 
+def _remaining_links(members: DataFrame, signed: DataFrame, bags: DataFrame,
+                     labels: DataFrame) -> DataFrame:
+    """Links (a, b) between groups that have none among nearest candidates.
+
+    A bucket of at most ``NEAREST`` + 1 documents has no other candidates.
+    """
+    sized = _labelled(members, labels).join(
+        bags.select("doc_id", F.length("bag").alias("bytes")), "doc_id")
+    part = F.greatest(F.lit(1 / BLOCK), F.col("bytes") / BLOCK_BYTES)
+    return _block_pairs(sized, part, NEAREST + 2) \
+        .join(signed.select("doc_id", "bands"), "doc_id").join(bags, "doc_id") \
+        .groupBy("band", "first", "second").applyInArrow(_compare_all, "a long, b long")
+
+
 def _links(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     """The pairs whose full bags overlap enough."""
     side = lambda c: bags.select(F.col("doc_id").alias(c), F.col("bag").alias(f"bag_{c}"))
@@ -265,15 +339,23 @@ def _links(pairs: DataFrame, bags: DataFrame) -> DataFrame:
         .where(_similarity("bag_a", "bag_b") >= SIMILARITY).select("a", "b")
 
 
+def _joined(links: list[DataFrame]) -> DataFrame:
+    """(doc_id, label) of every linked document; ``label`` names its group."""
+    edges = reduce(DataFrame.unionByName, links).select(
+        F.col("a").alias("u"), F.col("b").alias("v"))
+    return stored(event_graph_components(edges).withColumnRenamed("u", "doc_id"), "near_labels")
+
+
 def near_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, group_id) of every document with an id and a word;
     ``group_id`` is the id of one document of the group.
 
     Texts with the same words are one text from the start.  Then every text
     is compared with its nearest candidates outside its group, and linked
-    groups are joined, until no link is found any more.  A group that has a
-    link to another has one among its nearest candidates, so groups come out
-    whole without comparing all pairs of a bucket.
+    groups are joined, until no link is found any more.  This joins most of
+    what belongs together with few comparisons.  A link may still hide behind
+    many candidates that are nearly as close, so at last all remaining pairs
+    of different groups that share a band are compared.
     """
     signed = stored(document_signatures(docs), "near_signatures")
     copies = stored(signed.groupBy("words").agg(F.max("doc_id").alias("text_id")), "near_copies")
@@ -284,15 +366,14 @@ def near_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text") \
         .join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     bags = stored(_bags(texts), "near_bags")
-    links, labels = None, members.select("doc_id", F.col("doc_id").alias("label")).limit(0)
-    while True:
-        found = stored(_links(_candidates(members, signed, labels), bags), "near_links")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        labels = stored(event_graph_components(
-            links.select(F.col("a").alias("u"), F.col("b").alias("v")))
-            .withColumnRenamed("u", "doc_id"), "near_labels")
+    links, labels = [], members.select("doc_id", F.col("doc_id").alias("label")).limit(0)
+    while not (found := stored(_links(_candidates(members, signed, labels), bags),
+                               "near_links")).isEmpty():
+        links.append(found)
+        labels = _joined(links)
+    found = stored(_remaining_links(members, signed, bags, labels), "near_links")
+    if not found.isEmpty():
+        labels = _joined([*links, found])
     grouped = copies.join(labels.withColumnRenamed("doc_id", "text_id"), "text_id", "left") \
         .select("words", F.coalesce("label", "text_id").alias("group_id"))
     return join_spread(signed.select("doc_id", "words"), grouped, ["words"], "doc_id", "inner") \

@@ -163,3 +163,29 @@ def test_near_groups_equal_brute_force(spark, make_docs):
     found = [(r.doc.doc_id - 1, r.group_id) for r in near_dedup.mark_near_copies(
         make_docs(texts)).collect()]
     assert groups(found) == groups(list(enumerate(label)))
+
+
+def test_near_copies_are_found_in_a_family_of_similar_texts(spark, make_docs):
+    """Letters from one template are alike to 0.78, a few pairs to over 0.8."""
+    rng = random.Random(8)
+    template = _words(rng, 304)
+    endings = [_words(rng, 42) for _ in range(240)]
+    for k in range(0, 24, 2):
+        endings[k + 1][:10] = endings[k][:10]
+    docs = make_docs([" ".join(template + ending) for ending in endings])
+    groups = Counter(r.group_id for r in near_dedup.near_groups(docs).collect())
+    assert Counter(groups.values()) == {2: 12, 1: 216}
+
+
+def test_remaining_pairs_are_compared_across_blocks(spark, make_docs, monkeypatch):
+    """The full comparison alone finds every pair, however a bucket is cut."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 15)
+    monkeypatch.setattr(near_dedup, "NEAREST", 0)
+    rng = random.Random(9)
+    template = _words(rng, 304)
+    endings = [_words(rng, 42) for _ in range(60)]
+    for k in range(0, 24, 2):
+        endings[k + 1][:10] = endings[k][:10]
+    docs = make_docs([" ".join(template + ending) for ending in endings])
+    groups = Counter(r.group_id for r in near_dedup.near_groups(docs).collect())
+    assert Counter(groups.values()) == {2: 12, 1: 36}
