@@ -11,12 +11,16 @@ the driver only ever sees the sums per language and topic.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.llm.common import read_table, stored, whole_row
 
+_log = logging.getLogger(__name__)
+
 # Target shares are the present ones to this power: below 1, large sources,
 # languages and topics give way to small ones.
 EVENNESS = 0.95
@@ -66,6 +70,9 @@ def rake(cells: DataFrame, sources: DataFrame, langs: DataFrame, topics: DataFra
 
     The other arguments give the target ``share`` per value.  Values without
     tokens are left out, and each set of shares is scaled to sum to 1.
+    Targets may contradict each other, as with sources of one language each.
+    Then the weights of the last fit hold: they meet the shares of the
+    sources, and a warning tells how far languages and topics are off.
     """
     spark = cells.sparkSession
     targets = []
@@ -79,8 +86,11 @@ def rake(cells: DataFrame, sources: DataFrame, langs: DataFrame, topics: DataFra
     cells = stored(cells.join(present.select("source", (F.col("share") / total).alias("share")),
                               "source"), "mix_cells")
     factor = np.ones((len(lang_names), len(topic_names)))
+    if not factor.size:
+        return cells.select("source", "lang", "topic", "tokens", F.lit(0.0).alias("weight"))
+    mixed = np.zeros_like(factor)
     of_source = Window.partitionBy("source")
-    for _ in range(MOST_ROUNDS if factor.size else 0):
+    for _ in range(MOST_ROUNDS):
         pairs = spark.createDataFrame(
             [(lang, topic, float(factor[i, k])) for i, lang in enumerate(lang_names)
              for k, topic in enumerate(topic_names)], "lang string, topic string, factor double")
@@ -91,11 +101,16 @@ def rake(cells: DataFrame, sources: DataFrame, langs: DataFrame, topics: DataFra
         for r in fitted.groupBy("lang", "topic").agg(
                 F.sum(F.col("tokens") * F.col("scale")).alias("n")).collect():
             tokens[lang_names.index(r.lang), topic_names.index(r.topic)] = r.n
+        # The shares that the weights of this round give.
+        last, mixed = mixed, tokens * factor
         before, factor = factor, _fit_pairs(tokens, lang_shares, topic_shares, factor)
-        if np.abs(factor / before - 1).max() < 1e-3:
+        if np.abs(factor / before - 1).max() < 1e-3 or np.abs(mixed - last).max() < TOLERANCE:
             break
-    else:
-        return cells.select("source", "lang", "topic", "tokens", F.lit(0.0).alias("weight"))
+    off = max(np.abs(mixed.sum(axis=axis) / wanted - 1).max()
+              for axis, wanted in ((1, lang_shares), (0, topic_shares)))
+    if off > 1e-2:
+        _log.warning("target shares cannot all be met: a language or topic is off by %.1f %%",
+                     100 * off)
     return fitted.select("source", "lang", "topic", "tokens",
                          (F.col("scale") * F.col("factor")).alias("weight"))
 

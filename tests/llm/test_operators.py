@@ -86,6 +86,19 @@ def test_mix_meets_all_targets(spark):
             assert sums[value] == pytest.approx(share / sum(wanted.values()), rel=1e-2)
 
 
+def test_mix_of_sources_of_one_language_each(spark, caplog):
+    """Shares of sources and languages contradict each other here."""
+    sizes = {("a", "en"): 5000, ("b", "en"): 4000, ("c", "en"): 3000, ("d", "de"): 4000, ("e", "fr"): 2000}
+    cells = spark.createDataFrame([(s, l, "general", n) for (s, l), n in sizes.items()],
+                                  "source string, lang string, topic string, tokens long")
+    shares = [source_mixing.even_shares(cells, d) for d in ("source", "lang", "topic")]
+    found = {r.source: r.tokens * r.weight for r in source_mixing.rake(cells, *shares).collect()}
+    total = sum(n ** source_mixing.EVENNESS for n in sizes.values())
+    for (source, _), n in sizes.items():
+        assert found[source] == pytest.approx(n ** source_mixing.EVENNESS / total)
+    assert "cannot all be met" in caplog.text
+
+
 def test_url_rules(spark):
     urls = ["http://a.org/x", "https://B.Example.org/en/12?q", "http://x.com/p.org/", "http://org?x",
             "http://my-casino.net", "a.org/x", None, "http://com/fr/", "http://w.example.org/es/"]
