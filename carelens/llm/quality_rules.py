@@ -5,8 +5,9 @@ most half of them may stand in repeated three-word phrases.  The other
 limits are not fixed.  For every measure a quantile sketch is built per
 language and source over the texts that pass the base rules; a text is
 rejected when a measure lies far outside the middle half of its group.
-Sketches merge, so a small group is judged by the merged sketch of its
-language, without another look at the texts.
+Sketches merge, so the quartiles of a group are blended with those of its
+language, without another look at the texts: the more texts a group has, the
+more its own count.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # Sketch size: quantile ranks are right to about 0.2 %.
 SKETCH_K = 1000
-# Groups with fewer texts use the sketch of their language.
-MIN_GROUP = 200
+# A group with this many texts counts as much as its language.  Its quartiles
+# are then right to about a third of their distance, little next to SPREADS.
+EVEN_GROUP = 20
 # Limits lie this many spreads beyond the quartiles.
 SPREADS = 3.0
 # Measure -> (least spread, whether low values are rejected too).  The least
@@ -99,11 +101,16 @@ def group_limits(docs: DataFrame) -> DataFrame:
         "quality_sketches")
     languages = groups.groupBy(F.col("lang").alias("of_lang")).agg(*[
         F.kll_merge_agg_double(m, F.lit(SKETCH_K)).alias(f"{m}_lang") for m in MEASURES])
+    own = F.col("n") / (F.col("n") + EVEN_GROUP)
+
+    def quartile(measure: str, rank: float) -> Column:
+        of_group, of_language = (F.kll_sketch_get_quantile_double(c, F.lit(rank))
+                                 for c in (measure, f"{measure}_lang"))
+        return own * of_group + (1 - own) * of_language
+
     limits = []
     for m, (least, two_sided) in MEASURES.items():
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(m)).otherwise(F.col(f"{m}_lang"))
-        q1 = F.kll_sketch_get_quantile_double(sketch, F.lit(0.25))
-        q3 = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75))
+        q1, q3 = quartile(m, 0.25), quartile(m, 0.75)
         spread = SPREADS * F.greatest(q3 - q1, F.lit(least))
         limits += [(q1 - spread if two_sided else F.lit(float("-inf"))).alias(f"{m}_low"),
                    (q3 + spread).alias(f"{m}_high")]

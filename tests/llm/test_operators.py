@@ -69,6 +69,17 @@ def test_quality_limits_follow_the_source(spark, make_docs):
     assert [i for i, k in kept.items() if not k] == [61]
 
 
+def test_small_source_has_limits_of_its_own(spark, make_docs):
+    """Sixty tables in a language of prose stay; one among prose does not."""
+    rng = random.Random(1)
+    plain = [" ".join(_words(rng, 80)) for _ in range(240)]
+    tables = [" | ".join(_words(rng, 80)) for _ in range(61)]
+    docs = make_docs(plain + tables[:1], source="prose").union(
+        make_docs(tables[1:], source="tables", first_id=1000))
+    judged = quality_rules.judge_quality(docs).where("NOT kept").collect()
+    assert [r.doc.doc_id for r in judged] == [241]
+
+
 def test_mix_meets_all_targets(spark):
     rng = random.Random(2)
     rows = [(s, l, t, rng.randrange(1, 10_000)) for s in "abcde" for l in ("de", "en") for t in "xyz"]
