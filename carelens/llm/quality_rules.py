@@ -32,12 +32,14 @@ EVEN_GROUP = 20
 # Limits lie this many spreads beyond the quartiles.
 SPREADS = 3.0
 # Measure -> (least spread, whether low values are rejected too).  The least
-# spread keeps harmless variation in groups whose texts are nearly alike.
+# spread keeps harmless variation in groups whose texts are nearly alike.  Texts
+# labelled good repeat up to 0.34 of their lines and have up to 0.29 of their
+# words in repeated phrases; the limits are 0.36 and 0.3 where most repeat none.
 MEASURES = {
     "word_length": (1.0, True),
     "symbols_per_word": (0.05, False),
-    "dup_line_share": (0.2, False),
-    "repeat_word_share": (0.15, False),
+    "dup_line_share": (0.12, False),
+    "repeat_word_share": (0.1, False),
 }
 
 _BLANKS = b" \t\n\r\x0b\f"

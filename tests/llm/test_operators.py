@@ -80,6 +80,19 @@ def test_small_source_has_limits_of_its_own(spark, make_docs):
     assert [r.doc.doc_id for r in judged] == [241]
 
 
+def test_repeated_lines_and_phrases_are_rejected(spark, make_docs):
+    """The repetitive texts are made up for the test."""
+    rng = random.Random(6)
+    menu = lambda long, short: "\n".join(
+        " ".join(_words(rng, 12)) + "\nmenu" * (k < short) for k in range(long))
+    passage = _words(rng, 20)
+    phrases = " ".join(_words(rng, 30) + passage + _words(rng, 30) + passage)
+    docs = make_docs([" ".join(_words(rng, 80)) for _ in range(40)]
+                     + [menu(6, 4), menu(10, 10), phrases])
+    judged = quality_rules.judge_quality(docs).where("NOT kept").collect()
+    assert [(r.doc.doc_id, r.base_failed) for r in judged] == [(42, False), (43, False)]
+
+
 def test_mix_meets_all_targets(spark):
     rng = random.Random(2)
     rows = [(s, l, t, rng.randrange(1, 10_000)) for s in "abcde" for l in ("de", "en") for t in "xyz"]
