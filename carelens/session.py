@@ -27,6 +27,9 @@ REQUIRED_CONF = {
     # with the feed; RocksDB keeps it on local disk instead of the heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Rows differ in size by orders of magnitude; batches for Python workers
+    # are bounded by bytes as well as by rows.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(32 << 20),
 }
 DEFAULT_CONF.update(REQUIRED_CONF)
 
