@@ -36,6 +36,9 @@ COSINE = 0.93
 TILE = 2000
 # Slices of the first direction that the largest distance of a link spans.
 REACH = 4
+# The directions are fitted on about this many vectors.  They decide how early a
+# pair is given up, not what is linked.
+FITTED = 10_000
 # Dimensions multiplied at a time, and vectors of a tile compared at a time.
 _STEP, _ROWS = 16, 64
 # Room for rounding, which differs between turned and stored vectors.
@@ -70,8 +73,9 @@ def principal_axes(usable: DataFrame) -> np.ndarray:
     largest = F.array_max(F.transform(values, lambda x: F.abs(x)))
     padded = F.concat(F.transform(values, lambda x: x / largest),
                       F.array_repeat(F.lit(0.0), F.lit(found.dims) - F.size("embedding")))
+    sample = usable if found.n <= FITTED else usable.sample(FITTED / found.n, seed=7)
     fitted = PCA(k=found.dims, inputCol="values", outputCol="turned").fit(
-        usable.select(array_to_vector(padded).alias("values")))
+        sample.select(array_to_vector(padded).alias("values")))
     return fitted.pc.toArray()
 
 

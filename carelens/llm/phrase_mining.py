@@ -40,8 +40,8 @@ COVERED_PERCENT = 80
 # The bit set takes 8 MB.
 _BITS = 26
 # Words of all languages that a task holds before it writes them as blocks.
-BLOCK_WORDS = 2_000_000
-_SLICE = 1 << 22
+BLOCK_WORDS = 1_000_000
+_SLICE = 1 << 20
 
 # A-Z to lower case, white space within a piece to a blank, ends of pieces to a stop.
 _NORMAL = bytes.maketrans(string.ascii_uppercase.encode() + b"\t,;:!?\n\v\f\r",
