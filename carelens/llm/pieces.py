@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,7 @@ class PieceCodec:
                 self.ids[piece] = k
                 self.scores[piece] = vocabulary.get_score(k)
                 self.bytes_of[k] = piece.replace(MARK, " ").encode()
+        self._bytes_column = pa.array(self.bytes_of, pa.large_binary())
         if any(MARK in p.lstrip(MARK) or "\n" in p[:-1] + p[1:] for p in self.ids):
             raise ValueError("the vocabulary has pieces that go on after a space or line break")
         # Lengths of the pieces that can end where a word has these last
@@ -188,10 +190,17 @@ class PieceCodec:
                 np.frombuffer(b"".join(map(self._words.__getitem__, found)), np.int32)
                 for found in split]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of the ids; bytes that are no valid text become U+FFFD."""
-        data = b"".join(map(self.bytes_of.__getitem__, ids))
-        return data.removeprefix(b" ").decode("utf-8", "replace")
+    def decode(self, rows: pa.ListArray) -> list[str | None]:
+        """The text of every list of ids; None for a NULL list.  Bytes that
+        are no valid text become U+FFFD."""
+        pieces = self._bytes_column.take(rows.flatten())
+        _, borders, data = pieces.buffers()
+        borders = np.frombuffer(borders, np.int64) if len(pieces) else np.zeros(1, np.int64)
+        data = memoryview(data or b"")
+        lengths = pc.fill_null(pc.list_value_length(rows), 0).to_numpy()
+        ends = borders[np.append(0, np.cumsum(lengths))].tolist()
+        return [bytes(data[start:end]).removeprefix(b" ").decode("utf-8", "replace") if valid else None
+                for start, end, valid in zip(ends, ends[1:], rows.is_valid().to_pylist())]
 
 
 def load_codec(path: str | None = None) -> PieceCodec:
@@ -230,8 +239,7 @@ def decode_documents(encoded: DataFrame, codec: PieceCodec) -> DataFrame:
 
     @F.arrow_udf(StringType())
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(row.values.to_pylist()) if row.is_valid else None
-                         for row in ids], pa.string())
+        return pa.array(shared.value.decode(ids), pa.string())
 
     return encoded.withColumn("decoded", decode("token_ids"))
 

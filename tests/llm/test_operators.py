@@ -9,6 +9,7 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -47,7 +48,18 @@ def test_pieces_equal_the_library_and_decode_to_the_text():
     texts += ["", " ", "  The internationalisation\n\nof <s> 0x0A  "]
     encoded = [ids.tolist() for ids in codec.encode(texts)]
     assert encoded == library.encode(texts)
-    assert [codec.decode(ids) for ids in encoded] == texts
+    assert codec.decode(pa.array(encoded, pa.list_(pa.int32()))) == texts
+
+
+def test_decoding_through_spark(spark):
+    """NULL, empty and ids of bytes that are no text, in several batches."""
+    codec = pieces.load_codec()
+    texts = {1: None, 2: "", 3: " a  b\n", 4: "漢字 é😀", 5: "plain words"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    encoded = pieces.encode_documents(docs, codec)
+    broken = spark.createDataFrame([(6, [codec.byte_ids[0xE6], codec.byte_ids[0x41]])], encoded.schema)
+    decoded = pieces.decode_documents(encoded.union(broken).coalesce(2), codec).collect()
+    assert {r.doc_id: r.decoded for r in decoded} == texts | {6: "\ufffdA"}
 
 
 def test_text_counts():
