@@ -41,9 +41,10 @@ SIMILARITY = 0.8
 # 1 - (1 - 0.8 ** 5) ** 24 = 0.9999.
 BANDS, ROWS = 24, 5
 COMPONENTS = BANDS * ROWS
-# Candidates outside its group that a document is compared with per bucket
-# before all others.
-NEAREST = 4
+# Documents of a bucket that a copy of their representative's bag serves.
+SHARE = 1000
+# Documents of a bucket in which a link can avoid the first of them.
+FEWEST = 3
 # Documents of a bucket that meet in one task: two blocks of at most this many
 # documents and, where full bags are read, about this many bytes.
 BLOCK = 1000
@@ -142,23 +143,19 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def document_signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, words, bands, signature) of every document with an id and a
-    word; ``words`` is a 128-bit hash of its words, ``signature`` has 32
-    bits of every component."""
+    """(doc_id, words, bands) of every document with an id and a word;
+    ``words`` is a 128-bit hash of its words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
 
         def block(ids: list, contents: list[bytes], bags: list[np.ndarray]) -> pa.RecordBatch:
-            signed = signatures(bags)
-            keys = band_keys(signed).ravel()
-            short = _mix(signed.view(np.uint64)).astype(np.uint32)
+            keys = band_keys(signatures(bags)).ravel()
             offsets = pa.array(np.arange(len(bags) + 1, dtype=np.int32) * BANDS)
             return pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(contents, pa.binary()),
-                 pa.ListArray.from_arrays(offsets, pa.array(keys)),
-                 pa.array([row.tobytes() for row in short], pa.binary())],
-                names=["doc_id", "words", "bands", "signature"])
+                 pa.ListArray.from_arrays(offsets, pa.array(keys))],
+                names=["doc_id", "words", "bands"])
 
         for batch in batches:
             ids, contents, bags, held = [], [], [], 0
@@ -177,7 +174,7 @@ def document_signatures(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     return rows.mapInArrow(sign, StructType([
         StructField("doc_id", LongType()), StructField("words", BinaryType()),
-        StructField("bands", ArrayType(LongType())), StructField("signature", BinaryType())]))
+        StructField("bands", ArrayType(LongType()))]))
 
 
 def _bags(docs: DataFrame) -> DataFrame:
@@ -217,29 +214,6 @@ def _similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([overlap(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.float64())
 
 
-def _nearest(top: int):
-    """Grouped function over (band, doc_id, label, signature): for every
-    document of a bucket the ``top`` documents of other groups that agree
-    with it in most components, as pairs (a, b) with a < b."""
-
-    def nearest(table: pa.Table) -> pa.Table:
-        ids = table["doc_id"].to_numpy()
-        labels = table["label"].to_numpy()
-        values = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32) \
-            .reshape(-1, COMPONENTS)
-        a, b = [], []
-        for k in range(len(ids)):
-            agree = (values == values[k]).sum(axis=1)
-            agree[labels == labels[k]] = 0
-            best = np.argpartition(-agree, top)[:top] if len(agree) > top else np.arange(len(agree))
-            other = ids[best[agree[best] > 0]]
-            a.append(np.minimum(other, ids[k]))
-            b.append(np.maximum(other, ids[k]))
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
-
-    return nearest
-
-
 def _compare_all(table: pa.Table) -> pa.Table:
     """Links (a, b) that join the groups of a bucket, over (band, doc_id,
     label, block, first, second, bands, bag).
@@ -291,54 +265,56 @@ def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
         .withColumn("label", F.coalesce("label", "doc_id"))
 
 
-def _block_pairs(labelled: DataFrame, part: Column, least: int) -> DataFrame:
-    """(band, doc_id, label, block, first, second) of the buckets with at
-    least ``least`` documents, once for every two blocks that meet.
+def _mixed(labelled: DataFrame, *sizes: Column) -> DataFrame:
+    """The buckets whose documents are not all in one group yet, with their
+    first document ``head`` (id and group)."""
+    return labelled.groupBy("band").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"),
+        F.min(F.struct("doc_id", "label")).alias("head"), *sizes).where("low < high").drop("low", "high")
 
-    Buckets that lie within one group have nothing left to find.  Larger
-    ones are cut into blocks, and every two blocks meet in one task.  A
-    document fills ``part`` of a block.
-    """
-    mixed = labelled.groupBy("band").agg(
-        F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("n"),
-        F.ceil(F.sum(part)).cast("int").alias("blocks")).where(f"low < high AND n >= {least}")
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    numbers = F.sequence(F.lit(0), F.col("blocks") - 1)
-    return join_spread(labelled, mixed.select("band", "blocks"), ["band"], "doc_id", "inner") \
-        .withColumn("block", block).withColumn("other", F.explode(numbers)) \
-        .select("band", "doc_id", "label", "block", F.least("block", "other").alias("first"),
-                F.greatest("block", "other").alias("second"))
 
+def _links_to_first(members: DataFrame, bags: DataFrame, labels: DataFrame) -> DataFrame:
+    """Links (a, b) between the first document ``a`` of a bucket and its
+    documents ``b`` of other groups.
 
-def _candidates(members: DataFrame, signed: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different groups to compare next."""
-    rows = _block_pairs(_labelled(members, labels), F.lit(1 / BLOCK), 2).drop("block")
-    return rows.join(signed.select("doc_id", "signature"), "doc_id") \
-        .groupBy("band", "first", "second").applyInArrow(_nearest(NEAREST), "a long, b long") \
-        .distinct()
+    One document may be the first of many in large buckets, so its bag is
+    copied for every ``SHARE`` documents of its largest one.
+    """
+    labelled = _labelled(members, labels)
+    mixed = _mixed(labelled, F.ceil(F.count(F.lit(1)) / SHARE).cast("int").alias("copies"))
+    pairs = join_spread(labelled, mixed, ["band"], "doc_id", "inner").where("label <> head.label") \
+        .groupBy(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b")) \
+        .agg(F.max("copies").alias("copies")) \
+        .withColumn("copy", F.pmod(F.xxhash64("b"), "copies").cast("int"))
+    copied = mixed.groupBy(F.col("head.doc_id").alias("doc_id")).agg(F.max("copies").alias("copies")) \
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    first = bags.join(copied, "doc_id").select(F.col("doc_id").alias("a"), "copy", F.col("bag").alias("bag_a"))
+    second = bags.select(F.col("doc_id").alias("b"), F.col("bag").alias("bag_b"))
+    return pairs.join(first, ["a", "copy"]).join(second, "b") \
+        .where(_similarity("bag_a", "bag_b") >= SIMILARITY).select("a", "b")
 
 
 def _remaining_links(members: DataFrame, signed: DataFrame, bags: DataFrame,
                      labels: DataFrame) -> DataFrame:
-    """Links (a, b) between groups that have none among nearest candidates.
+    """Links (a, b) between groups that the first documents did not join.
 
-    A bucket of at most ``NEAREST`` + 1 documents has no other candidates.
+    Large buckets are cut into blocks, and every two blocks meet in one task.
     """
     sized = _labelled(members, labels).join(
         bags.select("doc_id", F.length("bag").alias("bytes")), "doc_id")
     part = F.greatest(F.lit(1 / BLOCK), F.col("bytes") / BLOCK_BYTES)
-    return _block_pairs(sized, part, NEAREST + 2) \
+    mixed = _mixed(sized, F.count(F.lit(1)).alias("n"), F.ceil(F.sum(part)).cast("int").alias("blocks")) \
+        .where(F.col("n") >= FEWEST).select("band", "blocks")
+    numbers = F.sequence(F.lit(0), F.col("blocks") - 1)
+    return join_spread(sized, mixed, ["band"], "doc_id", "inner") \
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")) \
+        .withColumn("other", F.explode(numbers)) \
+        .select("band", "doc_id", "label", "block", F.least("block", "other").alias("first"),
+                F.greatest("block", "other").alias("second")) \
         .join(signed.select("doc_id", "bands"), "doc_id").join(bags, "doc_id") \
         .groupBy("band", "first", "second").applyInArrow(_compare_all, "a long, b long")
 
 
-def _links(pairs: DataFrame, bags: DataFrame) -> DataFrame:
-    """The pairs whose full bags overlap enough."""
-    side = lambda c: bags.select(F.col("doc_id").alias(c), F.col("bag").alias(f"bag_{c}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b") \
-        .where(_similarity("bag_a", "bag_b") >= SIMILARITY).select("a", "b")
-
-
 def _joined(links: list[DataFrame]) -> DataFrame:
     """(doc_id, label) of every linked document; ``label`` names its group."""
     edges = reduce(DataFrame.unionByName, links).select(
@@ -350,12 +326,12 @@ def near_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, group_id) of every document with an id and a word;
     ``group_id`` is the id of one document of the group.
 
-    Texts with the same words are one text from the start.  Then every text
-    is compared with its nearest candidates outside its group, and linked
-    groups are joined, until no link is found any more.  This joins most of
-    what belongs together with few comparisons.  A link may still hide behind
-    many candidates that are nearly as close, so at last all remaining pairs
-    of different groups that share a band are compared.
+    Texts with the same words are one text from the start.  Then the first
+    text of every bucket is compared with those of other groups in it, and
+    linked groups are joined, until no link is found any more.  This joins
+    most of what belongs together with at most one comparison per text and
+    band.  At last all remaining pairs of different groups that share a band
+    are compared, so no link is missed.
     """
     signed = stored(document_signatures(docs), "near_signatures")
     copies = stored(signed.groupBy("words").agg(F.max("doc_id").alias("text_id")), "near_copies")
@@ -367,8 +343,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
         .join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     bags = stored(_bags(texts), "near_bags")
     links, labels = [], members.select("doc_id", F.col("doc_id").alias("label")).limit(0)
-    while not (found := stored(_links(_candidates(members, signed, labels), bags),
-                               "near_links")).isEmpty():
+    while not (found := stored(_links_to_first(members, bags, labels), "near_links")).isEmpty():
         links.append(found)
         labels = _joined(links)
     found = stored(_remaining_links(members, signed, bags, labels), "near_links")

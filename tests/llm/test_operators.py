@@ -229,7 +229,9 @@ def test_near_copies_are_found_in_a_family_of_similar_texts(spark, make_docs):
 def test_remaining_pairs_are_compared_across_blocks(spark, make_docs, monkeypatch):
     """The full comparison alone finds every pair, however a bucket is cut."""
     monkeypatch.setattr(near_dedup, "BLOCK", 15)
-    monkeypatch.setattr(near_dedup, "NEAREST", 0)
+    monkeypatch.setattr(near_dedup, "FEWEST", 2)
+    monkeypatch.setattr(near_dedup, "_links_to_first", lambda members, bags, labels:
+                        members.selectExpr("doc_id AS a", "doc_id AS b").limit(0))
     rng = random.Random(9)
     template = _words(rng, 304)
     endings = [_words(rng, 42) for _ in range(60)]
@@ -238,3 +240,18 @@ def test_remaining_pairs_are_compared_across_blocks(spark, make_docs, monkeypatc
     docs = make_docs([" ".join(template + ending) for ending in endings])
     groups = Counter(r.group_id for r in near_dedup.near_groups(docs).collect())
     assert Counter(groups.values()) == {2: 12, 1: 36}
+
+
+def test_large_family_is_joined_with_few_comparisons(spark, make_docs, monkeypatch):
+    """Each of 2,000 near copies meets one document per band at most, and the
+    comparison of all remaining pairs has nothing left to do."""
+    rng = random.Random(10)
+    base = _words(rng, 100)
+    texts = [" ".join(base[:k % 100] + [f"edit{k}"] + base[k % 100 + 1:]) for k in range(2000)]
+    links, joined = [], near_dedup._joined
+    monkeypatch.setattr(near_dedup, "_joined", lambda found: links.append(found[-1]) or joined(found))
+    monkeypatch.setattr(near_dedup, "SHARE", 100)
+    groups = near_dedup.near_groups(make_docs(texts))
+    assert groups.select("group_id").distinct().count() == 1
+    assert sum(found.count() for found in links) <= 2000 * near_dedup.BANDS
+    assert len(links) == 1
