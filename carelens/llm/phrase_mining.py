@@ -34,13 +34,13 @@ LONGEST = 4
 SUPPORT = 30
 TOP = 2000
 # A phrase is proposed when a sample of this share holds it so many times.
-SAMPLE, IN_SAMPLE = 0.05, 2
+SAMPLE, IN_SAMPLE = 0.02, 2
 # A longer phrase that covers this part of a phrase's occurrences replaces it.
 COVERED_PERCENT = 80
 # The bit set takes 8 MB.
 _BITS = 26
 # Words of all languages that a task holds before it writes them as blocks.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 300_000
 _SLICE = 1 << 20
 
 # A-Z to lower case, white space within a piece to a blank, ends of pieces to a stop.
@@ -72,16 +72,22 @@ def _numbered(text: pa.Scalar, codes: _Codes) -> Iterator[np.ndarray]:
     yield np.zeros(1, np.int32)
 
 
+def _word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 def numbered_blocks(docs: DataFrame) -> DataFrame:
-    """(lang, n_words, words, codes): the texts as blocks of word numbers,
-    each with its own list of distinct words."""
+    """(lang, n_words, words, borders, hashes, codes): the texts as blocks of
+    word numbers, each with its own distinct words as one run of bytes, their
+    borders in it and their hashes."""
 
     def block(lang: str, codes: _Codes, parts: list[np.ndarray]) -> pa.RecordBatch:
-        packed = np.concatenate(parts)
+        packed, words = np.concatenate(parts), pa.array(list(codes), pa.binary())
+        columns = [words.buffers()[2], words.buffers()[1], _word_hashes(list(codes)), packed]
         return pa.RecordBatch.from_arrays(
             [pa.array([lang]), pa.array([np.count_nonzero(packed)], pa.int64()),
-             pa.array([list(codes)], pa.list_(pa.binary())), pa.array([packed.tobytes()], pa.binary())],
-            names=["lang", "n_words", "words", "codes"])
+             *(pa.array([memoryview(c).tobytes()], pa.binary()) for c in columns)],
+            names=["lang", "n_words", "words", "borders", "hashes", "codes"])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = {}, 0
@@ -101,7 +107,8 @@ def numbered_blocks(docs: DataFrame) -> DataFrame:
             yield block(name, *found)
 
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    return rows.mapInArrow(number, "lang string, n_words long, words array<binary>, codes binary")
+    return rows.mapInArrow(number, "lang string, n_words long, words binary, borders binary, "
+                                   "hashes binary, codes binary")
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -115,10 +122,6 @@ def _longer(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
     return _mix(phrases * _STEP + words)
 
 
-def _word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-
-
 def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     at = hashes >> np.uint64(64 - _BITS)
     return (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
@@ -146,39 +149,46 @@ def phrase_bits(phrases: DataFrame) -> np.ndarray:
     return bits
 
 
-def _tally(words: pa.Array, codes: np.ndarray, proposed: np.ndarray,
+def _distinct(codes: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(one place, count) of every different phrase of ``size`` words among
+    those at the places ``at``."""
+    kind = codes[at].astype(np.int64)
+    for k in range(1, size):
+        key = kind * (int(codes.max()) + 1) + codes[at + k]
+        if k == size - 1:
+            _, first, counts = np.unique(key, return_index=True, return_counts=True)
+            return at[first], counts
+        kind = np.unique(key, return_inverse=True)[1]
+
+
+def _tally(words: pa.Array, hashes: np.ndarray, codes: np.ndarray, proposed: np.ndarray,
            before: np.ndarray | None) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
     """(words in the phrase, phrases, counts) of a block: what ``proposed``
     and its border hold and the earlier proposal ``before`` did not."""
-    hashes = _word_hashes(words.to_pylist())
     if before is None:
         found = np.bincount(codes, minlength=len(words))[1:]
         yield 1, words[1:].filter(pa.array(found > 0)), found[found > 0]
-    kind, phrase_hash = codes.astype(np.int64), hashes[codes]
-    inside = (codes > 0) & _has(proposed, phrase_hash)
-    inside_before = inside & _has(before, phrase_hash) if before is not None else np.zeros_like(inside)
+    # Places of the phrases that are proposed, their hashes, and whether the
+    # earlier proposal held them.
+    known = _has(proposed, hashes)
+    known[0] = False
+    at = np.flatnonzero(known[codes])
+    phrase = hashes[codes[at]]
+    old = np.zeros(len(at), bool) if before is None else _has(before, hashes)[codes[at]]
     for size in range(2, LONGEST + 1):
-        # Phrases of this size whose two parts of one word less are proposed.
-        both, both_before = (np.append(x[:-1] & x[1:], False) for x in (inside, inside_before))
-        at = np.flatnonzero(both)
-        if not len(at):
-            return
-        last = codes[at + size - 1]
-        _, first, which = np.unique(kind[at] * len(words) + last, return_index=True,
-                                    return_inverse=True)
-        new = np.bincount(which[~both_before[at]], minlength=len(first))
-        if new.any():
-            start = at[first[new > 0]]
+        # Phrases whose two parts of one word less are proposed.
+        pair = np.flatnonzero(at[1:] == at[:-1] + 1)
+        at, phrase, old = at[pair], phrase[pair], old[pair] & old[pair + 1]
+        if not old.all():
+            start, counts = _distinct(codes, at[~old], size)
             parts = [words.take(pa.array(codes[start + k])) for k in range(size)]
-            yield size, pc.binary_join_element_wise(*parts, b" "), new[new > 0]
-        kind[at] = which
-        phrase_hash[at] = _longer(phrase_hash[at], hashes[last])
-        found = _has(proposed, phrase_hash[at])
-        inside = np.zeros_like(both)
-        inside[at] = found
-        if before is not None:
-            inside_before = np.zeros_like(both)
-            inside_before[at] = both_before[at] & _has(before, phrase_hash[at])
+            yield size, pc.binary_join_element_wise(*parts, b" "), counts
+        if size < LONGEST:
+            phrase = _longer(phrase, hashes[codes[at + size - 1]])
+            inside = _has(proposed, phrase)
+            at, phrase, old = at[inside], phrase[inside], old[inside]
+            if before is not None:
+                old &= _has(before, phrase)
 
 
 def count_phrases(blocks: DataFrame, proposed: np.ndarray | None, before: np.ndarray | None,
@@ -191,14 +201,17 @@ def count_phrases(blocks: DataFrame, proposed: np.ndarray | None, before: np.nda
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k, lang in enumerate(batch.column(0).to_pylist()):
-                codes = np.frombuffer(batch.column(2)[k].as_buffer(), np.int32)
-                for size, phrases, found in _tally(batch.column(1)[k].values, codes, *shared.value):
+                text, borders, hashes, codes = (c[k].as_buffer() for c in batch.columns[1:])
+                hashes = np.frombuffer(hashes, np.uint64)
+                words = pa.Array.from_buffers(pa.binary(), len(hashes), [None, borders, text])
+                codes = np.frombuffer(codes, np.int32)
+                for size, phrases, found in _tally(words, hashes, codes, *shared.value):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang] * len(found), pa.string()), phrases,
                          pa.array(np.full(len(found), size, np.int32)), pa.array(found, pa.int64())],
                         names=["lang", "phrase", "size", "f"])
 
-    return blocks.select("lang", "words", "codes") \
+    return blocks.select("lang", "words", "borders", "hashes", "codes") \
         .mapInArrow(count, "lang string, phrase binary, size int, f long") \
         .groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where(F.col("f") >= least) \
         .withColumn("phrase", F.col("phrase").cast("string"))
@@ -228,7 +241,7 @@ def score_phrases(frequent: DataFrame) -> DataFrame:
     cuts = longer.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("size") - 1))) \
         .withColumn("first", part(1, cut)).withColumn("rest", part(cut + 1, F.col("size") - cut))
     for side, name in (("first", "l"), ("rest", "r")):
-        cuts = join_spread(cuts, known.toDF("lang", side, name), ["lang", side], "phrase", "inner")
+        cuts = join_spread(cuts, known.toDF("lang", side, name), ["lang", side], "phrase", "inner", salts=4)
     parts = F.col("l").cast("decimal(20,0)") + F.col("r")
     cuts = cuts.withColumn("score", F.call_function(
         "div", F.col("a").cast("decimal(20,0)") * F.lit(2_000_000), parts))
