@@ -1,6 +1,6 @@
 """Collocations, found by Toivonen's sampling method.
 
-Phrases that occur often in a sample of the documents are proposed.  One pass
+Phrases that occur often in a sample of the texts are proposed.  One pass
 over all documents then counts, exactly, the proposed phrases and their
 negative border: the phrases that were not proposed although both phrases of
 one word less inside them were (every single word belongs to it).  A phrase
@@ -33,8 +33,8 @@ from carelens.llm.common import join_spread, read_table, stored
 LONGEST = 4
 SUPPORT = 30
 TOP = 2000
-# A phrase is proposed when a sample of this share holds it so many times.
-SAMPLE, IN_SAMPLE = 0.02, 2
+# A phrase is proposed when this share of all blocks holds it so many times.
+SAMPLE, IN_SAMPLE = 0.03, 2
 # A longer phrase that covers this part of a phrase's occurrences replaces it.
 COVERED_PERCENT = 80
 # The bit set takes 8 MB.
@@ -217,10 +217,10 @@ def count_phrases(blocks: DataFrame, proposed: np.ndarray | None, before: np.nda
         .withColumn("phrase", F.col("phrase").cast("string"))
 
 
-def frequent_phrases(docs: DataFrame, blocks: DataFrame, support: int = SUPPORT) -> DataFrame:
+def frequent_phrases(blocks: DataFrame, support: int = SUPPORT) -> DataFrame:
     """(lang, phrase, size, f) of every phrase of at most ``LONGEST`` words
     that occurs at least ``support`` times in its language."""
-    sample = count_phrases(numbered_blocks(docs.sample(SAMPLE, seed=7)), None, None, IN_SAMPLE)
+    sample = count_phrases(blocks.sample(SAMPLE, seed=7), None, None, IN_SAMPLE)
     before, proposed, frequent = None, phrase_bits(sample.where(F.col("size") < LONGEST)), None
     while True:
         found = stored(count_phrases(blocks, proposed, before, support), "phrases")
@@ -267,7 +267,7 @@ def mine_phrases(docs: DataFrame, support: int = SUPPORT, top: int = TOP) -> Dat
     phrases gives no rows.
     """
     blocks = stored(numbered_blocks(docs), "phrase_blocks")
-    scored = score_phrases(frequent_phrases(docs, blocks, support))
+    scored = score_phrases(frequent_phrases(blocks, support))
     sizes = blocks.groupBy("lang").agg(F.sum("n_words").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), F.asc("phrase"))
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top) \

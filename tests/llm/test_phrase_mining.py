@@ -49,7 +49,7 @@ def _texts(rng, n):
         yield text
 
 
-@pytest.mark.parametrize("sample, block", [(0.3, 2_000_000), (0.0, 500)])
+@pytest.mark.parametrize("sample, block", [(0.4, 500), (0.0, 2_000_000)])
 def test_equals_a_full_count(spark, monkeypatch, sample, block):
     """Without a sample, every phrase is found through the border."""
     monkeypatch.setattr(phrase_mining, "SAMPLE", sample)
