@@ -30,17 +30,45 @@ def _bin(c: Column, bin_days: int) -> Column:
     return F.floor(F.unix_date(c) / F.lit(bin_days)).cast("int")
 
 
-def _bins(start: Column, end: Column, latest: Column, bin_days: int) -> Column:
-    """The bins from ``start`` to ``end``, none after the one of ``latest``
-    but that of ``start``.  ``end`` may lie before ``start``."""
-    stop = F.greatest(F.least(F.greatest(start, end), latest), start)
-    return F.explode(F.sequence(_bin(F.least(start, end), bin_days), _bin(stop, bin_days)))
+# Runs of date bins that hold start dates, as (first, last) in order.
+Runs = tuple[tuple[int, int], ...]
+# Bins without a start that end a run.
+_GAP = 24
+
+
+def start_runs(rows: DataFrame, start: str, bin_days: int = DEFAULT_BIN_DAYS) -> Runs:
+    """The runs of bins that hold the ``start`` dates of ``rows``.
+
+    The calendar bounds their number.  A mistyped year is a run of its own,
+    so it costs no bins in between.
+    """
+    found = rows.where(F.col(start).isNotNull()).select(_bin(F.col(start), bin_days).alias("bin")) \
+        .distinct().toArrow()["bin"].to_pylist()
+    runs: list[tuple[int, int]] = []
+    for value in sorted(found):
+        if runs and value - runs[-1][1] <= _GAP:
+            runs[-1] = runs[-1][0], value
+        else:
+            runs.append((value, value))
+    return tuple(runs)
+
+
+def _bins(start: Column, end: Column, other_starts: Runs, bin_days: int) -> Column:
+    """The bin of ``start`` and those up to ``end`` that may hold a start of
+    the other side.  ``end`` may lie before ``start``."""
+    own, low, high = (_bin(c, bin_days) for c in (start, F.least(start, end), F.greatest(start, end)))
+    bins = [F.array(own)]
+    for first, last in other_starts:
+        begin, stop = F.greatest(low, F.lit(first)), F.least(high, F.lit(last))
+        bins.append(F.when(begin <= stop, F.sequence(begin, stop)).otherwise(F.array().cast("array<int>")))
+    return F.explode(F.array_distinct(F.concat(*bins)))
 
 
 def overlap_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str],
                   left_span: tuple[str, str], right_span: tuple[str, str],
                   null_end: str = "point",
-                  bin_days: int | None = DEFAULT_BIN_DAYS) -> DataFrame:
+                  bin_days: int | None = DEFAULT_BIN_DAYS,
+                  starts: tuple[Runs, Runs] | None = None) -> DataFrame:
     """Inner pairs of overlapping intervals with equal ``keys``.
 
     Overlap is ``left.start <= right.end and right.start <= left.end``,
@@ -49,6 +77,10 @@ def overlap_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str],
     end) or ``"no_match"``.  Column names of the two sides must be
     disjoint apart from ``keys``.  ``bin_days=None`` gives the plain
     equi-join with a range condition.
+
+    ``starts`` holds the ``start_runs`` of the left and the right side.  They
+    may cover more rows than take part, so take them from a stored column;
+    without them both sides are computed once more to find them.
     """
     if null_end not in NULL_END_MODES:
         raise ValueError(f"null_end must be one of {NULL_END_MODES}")
@@ -69,12 +101,12 @@ def overlap_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str],
     if bin_days is None:
         return lft.join(rgt, on=keys, how="inner").where(cond).drop("__r_end")
 
-    # A pair is kept in the bin of its later start, so no interval needs bins
-    # after the latest start of the other side, however far away its end is.
-    last_left = left.select(F.max(F.col(ls))).scalar()
-    last_right = right.select(F.max(F.col(rs))).scalar()
-    lb = lft.withColumn("__bin", _bins(F.col(ls), F.col(le), last_right, bin_days))
-    rb = rgt.withColumn("__bin", _bins(F.col(rs), F.col("__r_end"), last_left, bin_days))
+    # A pair is kept in the bin of its later start, so an interval needs no bin
+    # without a start of the other side, however far away its end is.
+    if starts is None:
+        starts = start_runs(left, ls, bin_days), start_runs(right, rs, bin_days)
+    lb = lft.withColumn("__bin", _bins(F.col(ls), F.col(le), starts[1], bin_days))
+    rb = rgt.withColumn("__bin", _bins(F.col(rs), F.col("__r_end"), starts[0], bin_days))
     owner = _bin(F.greatest(F.col(ls), F.col(rs)), bin_days)
     pairs = lb.join(rb, on=[*keys, "__bin"], how="inner") \
         .where(cond & (F.col("__bin") == owner))
@@ -85,7 +117,8 @@ def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                  left_id: str, left_span: tuple[str, str],
                  right_span: tuple[str, str], right_cols: Sequence[str],
                  null_end: str = "point",
-                 bin_days: int | None = DEFAULT_BIN_DAYS) -> DataFrame:
+                 bin_days: int | None = DEFAULT_BIN_DAYS,
+                 starts: tuple[Runs, Runs] | None = None) -> DataFrame:
     """Left outer overlap join: every left row with each overlapping right
     row (``right_cols`` attached), or once with NULLs when none overlaps.
 
@@ -93,7 +126,7 @@ def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     back on it, which also restores left rows that match nothing.
     """
     pairs = overlap_pairs(left.select(left_id, *keys, *left_span), right,
-                          keys, left_span, right_span, null_end, bin_days)
+                          keys, left_span, right_span, null_end, bin_days, starts)
     matched = pairs.select(left_id, *right_cols)
     return left.join(matched, on=left_id, how="left")
 
@@ -103,13 +136,14 @@ def nearest_overlap(left: DataFrame, right: DataFrame, keys: Sequence[str],
                     right_span: tuple[str, str], right_id: str,
                     right_cols: Sequence[str], distance_col: str = "days_apart",
                     null_end: str = "point",
-                    bin_days: int | None = DEFAULT_BIN_DAYS) -> DataFrame:
+                    bin_days: int | None = DEFAULT_BIN_DAYS,
+                    starts: tuple[Runs, Runs] | None = None) -> DataFrame:
     """One row per left row: the overlapping right row whose start is the
     fewest days from the left start (either direction), ties to the lowest
     ``right_id``; NULLs when nothing overlaps."""
     ls, rs = left_span[0], right_span[0]
     pairs = overlap_pairs(left.select(left_id, *keys, *left_span), right,
-                          keys, left_span, right_span, null_end, bin_days)
+                          keys, left_span, right_span, null_end, bin_days, starts)
     pairs = pairs.withColumn(distance_col, F.abs(F.datediff(F.col(ls), F.col(rs))))
     best = top_per_group(pairs, [left_id], [F.col(distance_col), F.col(right_id)])
     cols = [right_id, *[c for c in right_cols if c != right_id], distance_col]

@@ -3,10 +3,10 @@ spans, double billing, late arrivals and feed validation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelens.functions.columns import month_start, valid_npi
+from carelens.functions.columns import month_start, pct_half_up, valid_npi
 from carelens.operators.dedup import top_per_group
 from carelens.operators.intervals import merge_intervals, overlap_pairs
 from carelens.plans.common import output_root, write_table
@@ -18,13 +18,16 @@ from carelens.plans.curation import (
 from carelens.sources import Feeds
 
 
+def home_first() -> list[Column]:
+    """Order of a patient's offices: most visits, then the latest visit, then
+    the smallest office name."""
+    return [F.desc("visit_count"), F.desc("last_visit_date"), F.asc("office_name"), F.asc("office_id")]
+
+
 def attribute(visits: DataFrame) -> DataFrame:
     """Top office per patient from (patient_id, office_id, office_name,
-    visit_count, last_visit_date): most visits, then the latest visit,
-    then the smallest office name."""
-    best = top_per_group(visits, ["patient_id"], [
-        F.col("visit_count").desc(), F.col("last_visit_date").desc(),
-        F.col("office_name").asc(), F.col("office_id").asc()])
+    visit_count, last_visit_date), in the order of ``home_first``."""
+    best = top_per_group(visits, ["patient_id"], home_first())
     return best.select("patient_id", "office_id", "office_name", "visit_count",
                        "last_visit_date")
 
@@ -53,6 +56,26 @@ def provider_attribution_job(spark: SparkSession, base: str) -> DataFrame:
     return write_table(attribute(visits), f"{output_root(spark, base)}/provider_attribution")
 
 
+def care_outside_attributed_office(spark: SparkSession, base: str) -> DataFrame:
+    """Where the patients of each home office receive care: patients, events
+    and cost per pair of home office and visited office.
+
+    Events are summed per patient and office first.  After that a patient has
+    at most one row per office, however many events it holds.
+    """
+    f = Feeds(spark, base)
+    visits = curated_events(f).join(f.offices.select("office_id", "office_name"), "office_id") \
+        .groupBy("patient_id", "office_id", "office_name").agg(
+            F.count(F.lit(1)).alias("visit_count"), F.max("admit_date").alias("last_visit_date"),
+            F.sum("cost").alias("cost"))
+    home = F.first("office_id").over(Window.partitionBy("patient_id").orderBy(*home_first()))
+    flows = visits.withColumn("home_office_id", home).groupBy("home_office_id", "office_id").agg(
+        F.count(F.lit(1)).alias("patients"), F.sum("visit_count").alias("events"),
+        F.sum("cost").cast("decimal(22,2)").alias("total_cost"))
+    of_home = F.sum("events").over(Window.partitionBy("home_office_id"))
+    return flows.withColumn("pct_of_events", pct_half_up("events", of_home))
+
+
 def lag_stats(df: DataFrame, keys: list[str], lag: str, notified: F.Column,
               count_name: str) -> DataFrame:
     """Count, never notified, mean and maximum lag and counts within 0, 2
@@ -74,7 +97,7 @@ def notification_timing_by_group(spark: SparkSession, base: str) -> DataFrame:
     pairs = overlap_pairs(events.select("event_id", "patient_id", "admit_date",
                                         "discharge_date"), hie, ["patient_id"],
                           ("admit_date", "discharge_date"), ("encounter_start", "encounter_end"),
-                          null_end="no_match")
+                          null_end="no_match", starts=f.starts("clinical_events", "hie_encounters"))
     first = pairs.groupBy("event_id").agg(F.min("notified_timestamp").alias("first_notice"))
     rows = events.join(first, "event_id", "inner").withColumn(
         "lag", F.datediff(F.to_date("first_notice"), "admit_date"))
@@ -326,3 +349,15 @@ SELECT office_name, month, count(*) AS claims, avg(lag) AS mean_lag_days,
        CAST(max(lag) AS INTEGER) AS max_lag_days, count(*) FILTER (WHERE lag <= 30) AS within_30
 FROM r GROUP BY 1, 2
 """
+
+CARE_OUTSIDE_ATTRIBUTED_OFFICE_SQL = f"""
+WITH home AS (SELECT patient_id, office_id AS home_office_id FROM ({PROVIDER_ATTRIBUTION_JOB_SQL})),
+seen AS (SELECT home_office_id, e.office_id, patient_id, cost
+         FROM ({CURATED_EVENTS_SQL}) e JOIN home USING (patient_id)
+         WHERE e.office_id IN (SELECT office_id FROM offices))
+SELECT home_office_id, office_id, count(DISTINCT patient_id) AS patients, count(*) AS events,
+       CAST(sum(cost) AS DECIMAL(22, 2)) AS total_cost,
+       floor(1000.0 * count(*) / (SELECT count(*) FROM seen s WHERE s.home_office_id = seen.home_office_id)
+             + 0.5) / 10 AS pct_of_events
+FROM seen GROUP BY home_office_id, office_id
+"""

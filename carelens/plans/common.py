@@ -17,7 +17,7 @@ def output_root(spark: SparkSession, base: str) -> str:
     readable whatever runs later.  Folder names begin with the time of the
     run: the last in order is the newest."""
     run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    return work_path(spark, "tables", hashlib.sha1(base.encode()).hexdigest()[:12], run)
+    return work_path(spark, "tables", hashlib.sha1(str(base).encode()).hexdigest()[:12], run)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators.components import bipartite_components
+from carelens.plans.common import output_root, write_table
 from carelens.plans.curation import (
     CURATED_AUTHORIZATIONS_SQL, CURATED_CLAIMS_SQL, CURATED_EVENTS_SQL,
     FIRST_NOTICE_ENCOUNTERS_SQL, curated_authorizations, curated_claims, curated_events,
@@ -25,19 +26,23 @@ def linked_record_components(spark: SparkSession, base: str) -> DataFrame:
     """Every event, claim, HIE encounter and authorization with the id and
     size of its cluster (NULL id for records no event links to)."""
     f = Feeds(spark, base)
-    events = curated_events(f).select("event_id", "patient_id", "admit_date", "discharge_date")
-    claims = curated_claims(f).select("claim_id", "patient_id", "service_date")
-    hie = first_notice_encounters(f).select("hie_encounter_id", "patient_id",
-                                            "encounter_start", "encounter_end")
-    auths = curated_authorizations(f).select("authorization_id", "patient_id",
-                                             "auth_start_date", "auth_end_date")
+    # The keys are needed for the links and for the list of records.
+    root = output_root(spark, base)
+    events = write_table(curated_events(f).select(
+        "event_id", "patient_id", "admit_date", "discharge_date"), f"{root}/event_keys")
+    claims = write_table(curated_claims(f).select(
+        "claim_id", "patient_id", "service_date"), f"{root}/claim_keys")
+    hie = write_table(first_notice_encounters(f).select(
+        "hie_encounter_id", "patient_id", "encounter_start", "encounter_end"), f"{root}/hie_keys")
+    auths = write_table(curated_authorizations(f).select(
+        "authorization_id", "patient_id", "auth_start_date", "auth_end_date"), f"{root}/authorization_keys")
     edges = (
         event_claim_pairs(events, claims)
         .select("event_id", F.lit("claim").alias("source"), F.col("claim_id").alias("record_id"))
-        .unionByName(event_hie_pairs(events, hie).select(
+        .unionByName(event_hie_pairs(f, events, hie).select(
             "event_id", F.lit("hie").alias("source"),
             F.col("hie_encounter_id").alias("record_id")))
-        .unionByName(event_auth_pairs(events, auths).select(
+        .unionByName(event_auth_pairs(f, events, auths).select(
             "event_id", F.lit("authorization").alias("source"),
             F.col("authorization_id").alias("record_id")))
     )

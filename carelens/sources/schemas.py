@@ -51,6 +51,17 @@ SCHEMAS: dict[str, T.StructType] = {
         ("npi", T.StringType()), ("provider_name", T.StringType()),
         ("first_seen_date", T.DateType()), ("member_count", T.LongType()),
         ("file_date", T.DateType())),
+    "payers": _struct(
+        ("payer_id", T.LongType()), ("payer_name", T.StringType()),
+        ("plan_type", T.StringType())),
+    "payer_members": _struct(
+        ("coverage_id", T.LongType()), ("payer_id", T.LongType()),
+        ("patient_id", T.LongType()), ("coverage_start", T.DateType()),
+        ("coverage_end", T.DateType()), ("pcp_npi", T.StringType())),
+    "payer_claims": _struct(
+        ("payer_claim_id", T.LongType()), ("payer_id", T.LongType()),
+        ("claim_id", T.LongType()), ("payer_status", T.StringType()),
+        ("paid_amount", _money), ("processed_timestamp", _ntz)),
 }
 
 # The column that identifies a row of each encounter feed, and the column
@@ -61,3 +72,12 @@ RECORD_KEYS = {
     "claims": ("claim_id", "received_timestamp"),
     "hie_encounters": ("hie_encounter_id", "notified_timestamp"),
 }
+
+# The column that holds the first day of a record.
+START_DATES = {
+    "clinical_events": "admit_date",
+    "authorizations": "auth_start_date",
+    "hie_encounters": "encounter_start",
+    "claims": "service_date",
+    "payer_members": "coverage_start",
+}

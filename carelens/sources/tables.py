@@ -1,29 +1,34 @@
 """Batch and streaming readers over a folder of feed tables.
 
 A feed lives at ``{base}/{name}.parquet`` (a file or a folder of parquet
-parts).  The base folder is always an argument; nothing here knows where
-data lives.
+parts) or in the catalog: ``base`` is the folder, or a mapping from feed
+names to table names such as ``{"clinical_events": "clinical.events"}``.
+Nothing here knows where data lives.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelens.operators.intervals import Runs, start_runs
 from carelens.session import apply_required_conf
 from carelens.sources.fs import is_dir
-from carelens.sources.schemas import SCHEMAS
+from carelens.sources.schemas import SCHEMAS, START_DATES
 
 
 def feed_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_feed(spark: SparkSession, base: str, name: str) -> DataFrame:
+def read_feed(spark: SparkSession, base: str | Mapping[str, str], name: str) -> DataFrame:
     """Read one feed with its declared schema (column pruning and filter
     pushdown still reach the parquet scan)."""
     apply_required_conf(spark)
+    if isinstance(base, Mapping):
+        return spark.table(base[name]).select(SCHEMAS[name].fieldNames())
     return spark.read.schema(SCHEMAS[name]).parquet(feed_path(base, name))
 
 
@@ -50,7 +55,7 @@ class Feeds:
     """Lazy access to the feeds of one folder: ``Feeds(spark, base).claims``."""
 
     spark: SparkSession
-    base: str
+    base: str | Mapping[str, str]
     _cache: dict = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
@@ -62,3 +67,11 @@ class Feeds:
         if name not in self._cache:
             self._cache[name] = read_feed(self.spark, self.base, name)
         return self._cache[name]
+
+    def starts(self, *names: str) -> tuple[Runs, ...]:
+        """Where the start dates of these feeds lie, for overlap joins; each
+        takes one look at a single column."""
+        for name in names:
+            if f"{name} starts" not in self._cache:
+                self._cache[f"{name} starts"] = start_runs(getattr(self, name), START_DATES[name])
+        return tuple(self._cache[f"{name} starts"] for name in names)

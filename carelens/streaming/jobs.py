@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelens.functions.columns import month_start
+from carelens.operators.intervals import start_runs
 from carelens.operators.upsert import hash_bucket, merge_newest, read_current
 from carelens.plans.common import write_table
 from carelens.plans.curation import (
@@ -115,11 +116,13 @@ def start_authorization_match(spark: SparkSession, base: str, available_now: boo
     home = stream_home(spark, "authorization_match", base)
     table, tag = f"{home}/matches", _tag(home)
     auths = write_table(curated_authorizations(Feeds(spark, base)), f"{home}/authorizations")
+    auth_starts = start_runs(auths, "auth_start_date")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = store_rows(batch)
+        # Used in several branches below.
+        rows = store_rows(batch).persist()
         valid = rows.where(F.col("reason").isNull())
-        matched = best_match(valid, auths).join(
+        matched = best_match(valid, auths, (start_runs(valid, "admit_date"), auth_starts)).join(
             valid.select("event_id", "created_timestamp", "reason", "bucket"), "event_id")
         gone = rows.where(F.col("reason").isNotNull()).select(
             "event_id", "patient_id", "admit_date",
@@ -129,6 +132,7 @@ def start_authorization_match(spark: SparkSession, base: str, available_now: boo
             "created_timestamp", "reason", "bucket")
         merge_newest(batch.sparkSession, matched.unionByName(gone), table, ["event_id"],
                      [F.col("created_timestamp").desc()], "bucket", f"{tag}-{batch_id}")
+        rows.unpersist()
 
     stream = stream_feed(spark, base, "clinical_events", max_files)
     writer = _start(stream.writeStream.foreachBatch(upsert), home, available_now)

@@ -11,7 +11,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ("offices", "clinical_events", "authorizations", "claims", "hie_encounters",
-          "provider_registry", "crm_providers", "eligibility_npis")
+          "provider_registry", "crm_providers", "eligibility_npis", "payers", "payer_members",
+          "payer_claims")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

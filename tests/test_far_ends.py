@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from carelens.operators.intervals import _bins, overlap_pairs
+from carelens.operators.intervals import _bins, overlap_pairs, start_runs
 
 
 def _day(text):
@@ -34,7 +34,12 @@ def test_same_pairs_as_a_range_join(sides, mode):
     assert found[0] == found[1] and found[0]
 
 
-def test_bins_stop_at_the_latest_start(sides):
-    latest = F.lit(dt.date(2024, 12, 1))
-    assert sides[0].where("le IS NOT NULL").select(
-        _bins(F.col("ls"), F.col("le"), latest, 30)).count() < 20
+def test_bins_only_where_the_other_side_starts(spark, sides):
+    """Open ends and a mistyped year cost no bins in between."""
+    wrong = sides[1].union(spark.createDataFrame([(5, 1, _day("9990-01-01"), None)], sides[1].schema))
+    runs = start_runs(wrong, "rs")
+    assert len(runs) == 2
+    bins = sides[0].where("le IS NOT NULL").select(_bins(F.col("ls"), F.col("le"), runs, 30))
+    assert bins.count() < 25
+    pairs = overlap_pairs(sides[0], wrong, ["k"], ("ls", "le"), ("rs", "re"))
+    assert pairs.where("rid = 5").select("lid").collect() == [(1,)]
