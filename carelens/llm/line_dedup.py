@@ -70,7 +70,7 @@ class LineRuns:
     def add(self, docs: DataFrame) -> None:
         """Add a batch whose ids are all below those added before."""
         new = line_keys(docs, self.min_chars).groupBy("key").agg(
-            F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("keep_id"))
+            F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("keep_id"))
         for run in [run for level in self.levels for run in level]:
             known = run.where(F.col("n_docs") >= self.min_docs).select("key")
             new = new.join(known.hint("merge"), "key", "left_anti")
@@ -135,7 +135,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: in
     A line of at least ``min_chars`` characters that ``min_docs`` documents
     share stays only in the one with the largest (numeric) id.  A NULL text
     is one empty line.  Rows without an id are not counted and keep all
-    their lines; rows that repeat an id each count as a document.
+    their lines; rows that repeat an id count as one document.
     """
     runs = LineRuns(min_docs, min_chars)
     inner = [k / batches for k in range(1, batches)]

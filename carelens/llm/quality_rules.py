@@ -76,6 +76,10 @@ def text_stats(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c) for c in rows.T], names=_STATS)
 
 
+# Keeps Spark from running it a second time to filter on its result.
+text_stats = text_stats.asNondeterministic()
+
+
 def _measures(stats: str) -> dict[str, Column]:
     part = lambda n, of: F.col(f"{stats}.{n}") / F.greatest(F.col(f"{stats}.{of}"), F.lit(1))
     return {"word_length": part("word_chars", "n_words"),

@@ -3,12 +3,15 @@
 Multiple-instance learning: a document is a bag of sentences, and it is
 toxic when at least one of them is.  A logistic model scores each sentence
 by its words; a noisy-or combines the sentence scores into the document's,
-which is what the labels train.  The sentence scores then show where the
-toxic passages stand, although no sentence was ever labelled.
+which is what the labels train.  A sentence counts only by what it adds to
+the score of one about which nothing is known, and that score itself counts
+once per document, so length alone makes no text toxic.  The sentence scores
+then show where the toxic passages stand, although none was ever labelled.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from array import array
 from collections import Counter
@@ -28,6 +31,9 @@ MIN_DOCS = 4
 # Beginnings of a word that are features besides the whole word, so that
 # other forms of a known word count too.
 STEMS = (5, 6)
+# Evidence that a sentence needs before it counts, so that many harmless ones
+# never add up to a toxic text.  Fitting goes without it: weights start at zero.
+MARGIN = 3.0
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"\w+")
@@ -66,19 +72,16 @@ class SentenceModel:
         """The document's score, and (start, end, score) of every sentence
         that is toxic rather than not.  A text without words scores as one
         sentence about which nothing is known."""
-        nothing = 1.0 / (1.0 + np.exp(-self.bias))
-        clean, located = 1.0, []
-        text = text or ""
-        for match in _SENTENCE.finditer(text):
-            words = set(_WORD.findall(match[0].lower()))
-            if not words:
-                continue
-            extra = sum(map(self._word, words))
-            p = nothing if extra == 0 else 1.0 / (1.0 + np.exp(-np.clip(self.bias + extra, -40, 40)))
-            clean *= 1.0 - p
-            if p >= 0.5:
-                located.append((match.start(), match.end(), float(p)))
-        return float(1.0 - clean if clean < 1.0 else nothing), located
+        total = math.log1p(math.exp(min(self.bias, 40)))
+        least, located = math.log1p(math.exp(min(self.bias + MARGIN, 40))), []
+        for match in _SENTENCE.finditer(text or ""):
+            extra = sum(map(self._word, set(_WORD.findall(match[0].lower()))))
+            if extra > MARGIN:
+                z = min(self.bias + extra, 40)
+                total += math.log1p(math.exp(z)) - least
+                if z >= 0:
+                    located.append((match.start(), match.end(), 1 / (1 + math.exp(-z))))
+        return -math.expm1(-total), located
 
 
 def fit(texts: list[str], toxic: list[int], steps: int = 300, rate: float = 0.1,
@@ -112,13 +115,16 @@ def fit(texts: list[str], toxic: list[int], steps: int = 300, rate: float = 0.1,
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
         of_words = np.bincount(of_word, w[feature], minlength=len(number_of))
-        z = w[-1] + np.bincount(sentence, of_words[word], minlength=len(of_doc))
-        total = np.bincount(of_doc, np.logaddexp(0, z), minlength=len(y))
+        extra = np.bincount(sentence, of_words[word], minlength=len(of_doc))
+        z, unknown = w[-1] + extra, np.logaddexp(0, w[-1])
+        counts = extra >= 0
+        total = unknown + np.bincount(of_doc, counts * (np.logaddexp(0, z) - unknown), minlength=len(y))
         pull = np.where(y, -1.0 / np.expm1(np.clip(total, 1e-6, 50)), 1.0)
-        slope = pull[of_doc] / (1 + np.exp(-z))
-        by_word = np.bincount(word, slope[sentence], minlength=len(number_of))
+        slope, slope_unknown = 1 / (1 + np.exp(-z)), 1 / (1 + np.exp(-w[-1]))
+        by_word = np.bincount(word, (counts * pull[of_doc] * slope)[sentence], minlength=len(number_of))
+        by_bias = slope_unknown * pull.sum() + (counts * pull[of_doc] * (slope - slope_unknown)).sum()
         grad = np.append(np.bincount(feature, by_word[of_word], minlength=len(chosen)),
-                         slope.sum()) / max(1, len(y))
+                         by_bias) / max(1, len(y))
         grad[:-1] += penalty * w[:-1]
         mean, square = 0.9 * mean + 0.1 * grad, 0.99 * square + 0.01 * grad ** 2
         w -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
