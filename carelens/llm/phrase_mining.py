@@ -37,8 +37,8 @@ TOP = 2000
 SAMPLE, IN_SAMPLE = 0.03, 2
 # A longer phrase that covers this part of a phrase's occurrences replaces it.
 COVERED_PERCENT = 80
-# The bit set takes 8 MB.
-_BITS = 26
+# The bit set takes 4 MB.
+_BITS = 25
 # Words of all languages that a task holds before it writes them as blocks.
 BLOCK_WORDS = 300_000
 _SLICE = 1 << 20
@@ -103,6 +103,7 @@ def numbered_blocks(docs: DataFrame) -> DataFrame:
                     for name, found in held.items():
                         yield block(name, *found)
                     held, size = {}, 0
+                    pa.default_memory_pool().release_unused()
         for name, found in held.items():
             yield block(name, *found)
 
@@ -210,6 +211,7 @@ def count_phrases(blocks: DataFrame, proposed: np.ndarray | None, before: np.nda
                         [pa.array([lang] * len(found), pa.string()), phrases,
                          pa.array(np.full(len(found), size, np.int32)), pa.array(found, pa.int64())],
                         names=["lang", "phrase", "size", "f"])
+                pa.default_memory_pool().release_unused()
 
     return blocks.select("lang", "words", "borders", "hashes", "codes") \
         .mapInArrow(count, "lang string, phrase binary, size int, f long") \
