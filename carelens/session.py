@@ -29,7 +29,7 @@ REQUIRED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Rows differ in size by orders of magnitude; batches for Python workers
     # are bounded by bytes as well as by rows.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
 DEFAULT_CONF.update(REQUIRED_CONF)
 
