@@ -42,6 +42,7 @@ _BITS = 25
 # Words of all languages that a task holds before it writes them as blocks.
 BLOCK_WORDS = 300_000
 _SLICE = 1 << 20
+_ROWS = 10_000
 
 # A-Z to lower case, white space within a piece to a blank, ends of pieces to a stop.
 _NORMAL = bytes.maketrans(string.ascii_uppercase.encode() + b"\t,;:!?\n\v\f\r",
@@ -207,10 +208,13 @@ def count_phrases(blocks: DataFrame, proposed: np.ndarray | None, before: np.nda
                 words = pa.Array.from_buffers(pa.binary(), len(hashes), [None, borders, text])
                 codes = np.frombuffer(codes, np.int32)
                 for size, phrases, found in _tally(words, hashes, codes, *shared.value):
-                    yield pa.RecordBatch.from_arrays(
+                    counted = pa.RecordBatch.from_arrays(
                         [pa.array([lang] * len(found), pa.string()), phrases,
                          pa.array(np.full(len(found), size, np.int32)), pa.array(found, pa.int64())],
                         names=["lang", "phrase", "size", "f"])
+                    # Small batches keep the buffers small on both sides.
+                    for start in range(0, len(found), _ROWS):
+                        yield counted.slice(start, _ROWS)
                 pa.default_memory_pool().release_unused()
 
     return blocks.select("lang", "words", "borders", "hashes", "codes") \
