@@ -1,62 +1,44 @@
 """Stored curated events kept current by merging new event versions.
 
-The event store holds, per event_id, the newest version seen (valid or
-not) in hash buckets of event_id.  Invalid newest versions stay as
-tombstones carrying their reason, so an older valid version that arrives
-later can never bring an event back; the curated table is the store
-without tombstones.  Merging is newest-wins (see ``operators.upsert``), so
-the result depends only on the set of versions merged, never on batch
-boundaries, order or repeats.
+The event store holds, per event_id, the newest version seen (valid or not).
+Invalid newest versions stay as tombstones carrying their reason, so an older
+valid version that arrives later can never bring an event back; the curated
+table is the store without tombstones.  Merging is newest-wins (see
+``operators.upsert``), so the result depends only on the set of versions
+merged, never on batch boundaries, order or repeats.
 """
 
 from __future__ import annotations
 
-import hashlib
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.operators.dedup import latest_version
-from carelens.operators.upsert import hash_bucket, merge_newest, read_current, replace_table
+from carelens.operators.upsert import VersionedTable
 from carelens.plans.curation import CURATED_EVENTS_SQL, EVENT_COLUMNS, normalise_events
 from carelens.session import work_path
 from carelens.sources import Feeds
 
 # Default cutoff between stored state and the new batch.
 DEFAULT_CUTOFF = "2023-01-01 00:00:00"
-# Buckets of the event store; each merge rewrites the buckets it touches.
-EVENT_BUCKETS = 64
-
-
-def store_rows(versions: DataFrame, buckets: int = EVENT_BUCKETS) -> DataFrame:
-    """Newest version per event among ``versions``, normalised, with its
-    rejection reason (NULL when valid) and bucket."""
-    newest = normalise_events(latest_version(versions, "event_id", "created_timestamp"))
-    return newest.select(*EVENT_COLUMNS, "reason",
-                         hash_bucket("event_id", buckets).alias("bucket"))
 
 
-def newest_first():
-    return [F.col("created_timestamp").desc()]
+def event_store(path: str) -> VersionedTable:
+    return VersionedTable(path, ("event_id",), ("created_timestamp",))
 
 
-def init_event_store(spark: SparkSession, table: str, versions: DataFrame,
-                     buckets: int = EVENT_BUCKETS) -> None:
-    """Replace the store with the newest version per event of ``versions``."""
-    replace_table(store_rows(versions, buckets), table, "bucket")
+def store_rows(versions: DataFrame) -> DataFrame:
+    """Event versions, normalised, with their rejection reason (NULL when valid)."""
+    return normalise_events(versions).select(*EVENT_COLUMNS, "reason")
 
 
-def merge_event_versions(spark: SparkSession, table: str, versions: DataFrame,
-                         batch_name: str, buckets: int = EVENT_BUCKETS) -> None:
+def merge_event_versions(path: str, versions: DataFrame, batch: str) -> None:
     """Merge a batch of raw event versions into the store (idempotent)."""
-    merge_newest(spark, store_rows(versions, buckets), table, ["event_id"], newest_first(),
-                 "bucket", batch_name)
+    event_store(path).merge(store_rows(versions), batch)
 
 
-def curated_store(spark: SparkSession, table: str) -> DataFrame:
+def curated_store(spark: SparkSession, path: str) -> DataFrame:
     """The curated events held by the store."""
-    return read_current(spark, table, deleted_col="reason").select(*EVENT_COLUMNS)
+    return event_store(path).current(spark, deleted_col="reason").select(*EVENT_COLUMNS)
 
 
 def event_version_upsert(spark: SparkSession, base: str,
@@ -64,15 +46,11 @@ def event_version_upsert(spark: SparkSession, base: str,
     """Store the curated state of versions recorded before ``cutoff``, then
     merge the versions recorded at or after it; returns the stored table."""
     raw = Feeds(spark, base).clinical_events
-    t = F.lit(cutoff).cast("timestamp_ntz")
-    digest = hashlib.sha1(base.encode()).hexdigest()[:12]
-    table = work_path(spark, "tables", "event_store", digest)
-    init_event_store(spark, table, raw.where(F.col("created_timestamp") < t))
-    # The store is rebuilt above, so a staging copy of an earlier call (even
-    # over the same folder, whose files may have changed) must not be reused.
-    merge_event_versions(spark, table, raw.where(F.col("created_timestamp") >= t),
-                         f"versions-{uuid.uuid4().hex}")
-    return curated_store(spark, table)
+    new = F.col("created_timestamp") >= F.lit(cutoff).cast("timestamp_ntz")
+    path = work_path(spark, "tables", "event_store", unique=True)
+    merge_event_versions(path, raw.where(~F.coalesce(new, F.lit(False))), "stored")
+    merge_event_versions(path, raw.where(new), "new")
+    return curated_store(spark, path)
 
 
 # Independent SQL (DuckDB): whatever the cutoff, the merged store equals the

@@ -20,3 +20,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that fit a glob pattern, none if its folder is missing."""
+    fs, p = _fs_path(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(p) or []]

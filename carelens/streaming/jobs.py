@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelens.functions.columns import month_start
+from carelens.operators.dedup import latest_version
 from carelens.operators.intervals import start_runs
-from carelens.operators.upsert import hash_bucket, merge_newest, read_current
+from carelens.operators.upsert import VersionedTable
 from carelens.plans.common import write_table
 from carelens.plans.curation import (
     CURATED_EVENTS_SQL, EVENT_COLUMNS, curated_authorizations, normalise_events,
 )
 from carelens.plans.matching import BEST_AUTHORIZATION_MATCH_SQL, best_match
-from carelens.plans.versions import curated_store, merge_event_versions, store_rows
+from carelens.plans.versions import curated_store, event_store, merge_event_versions, store_rows
 from carelens.session import work_path
 from carelens.sources import Feeds, SCHEMAS, stream_feed
 
@@ -87,7 +88,7 @@ def start_event_upsert(spark: SparkSession, base: str, available_now: bool = Tru
         normalise_events(versions).where(F.col("reason").isNotNull()) \
             .select(*EVENT_COLUMNS, "reason").write.mode("overwrite") \
             .parquet(f"{home}/quarantine/batch={batch_id}")
-        merge_event_versions(batch.sparkSession, table, batch, f"{tag}-{batch_id}")
+        merge_event_versions(table, batch, f"{tag}-{batch_id}")
         batch.unpersist()
 
     stream = stream_feed(spark, base, "clinical_events", max_files)
@@ -120,18 +121,17 @@ def start_authorization_match(spark: SparkSession, base: str, available_now: boo
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # Used in several branches below.
-        rows = store_rows(batch).persist()
+        rows = store_rows(latest_version(batch, "event_id", "created_timestamp")).persist()
         valid = rows.where(F.col("reason").isNull())
         matched = best_match(valid, auths, (start_runs(valid, "admit_date"), auth_starts)).join(
-            valid.select("event_id", "created_timestamp", "reason", "bucket"), "event_id")
+            valid.select("event_id", "created_timestamp", "reason"), "event_id")
         gone = rows.where(F.col("reason").isNotNull()).select(
             "event_id", "patient_id", "admit_date",
             *[F.lit(None).cast(t).alias(c) for c, t in
               [("authorization_id", "bigint"), ("auth_start_date", "date"),
                ("days_apart", "int"), ("match_rank", "int")]],
-            "created_timestamp", "reason", "bucket")
-        merge_newest(batch.sparkSession, matched.unionByName(gone), table, ["event_id"],
-                     [F.col("created_timestamp").desc()], "bucket", f"{tag}-{batch_id}")
+            "created_timestamp", "reason")
+        event_store(table).merge(matched.unionByName(gone), f"{tag}-{batch_id}")
         rows.unpersist()
 
     stream = stream_feed(spark, base, "clinical_events", max_files)
@@ -143,19 +143,23 @@ def streaming_authorization_match(spark: SparkSession, base: str) -> DataFrame:
     """Best authorization per curated event, kept current as events stream."""
     query, table = start_authorization_match(spark, base)
     _run(query)
-    return read_current(spark, table, deleted_col="reason").select(
+    return event_store(table).current(spark, deleted_col="reason").select(
         "event_id", "patient_id", "admit_date", "authorization_id", "auth_start_date",
         "match_rank")
 
 
 # --- monitoring streams with incremental rollups ----------------------------------------
 
-def _rollup_touched(spark: SparkSession, fine: str, rollup_path: str, touched: DataFrame,
-                    partition_col: str, rollup) -> None:
-    """Recompute the rollup for the partitions a batch touched."""
-    rows = spark.read.parquet(f"{fine}/data").join(touched, partition_col, "left_semi")
-    rollup(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(partition_col).parquet(rollup_path)
+def _merge_and_roll_up(rows: DataFrame, fine: VersionedTable, batch: str, rollup_path: str,
+                       rollup) -> None:
+    """Merge the changed groups of a batch and recompute the rollup of the
+    partitions they touch."""
+    rows.persist()
+    fine.merge(rows, batch)
+    touched = rows.select(fine.partition_by).distinct()
+    rollup(fine.current(rows.sparkSession, within=touched)).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy(fine.partition_by).parquet(rollup_path)
+    rows.unpersist()
 
 
 def start_hie_lag(spark: SparkSession, base: str, available_now: bool = True,
@@ -165,7 +169,8 @@ def start_hie_lag(spark: SparkSession, base: str, available_now: bool = True,
     table partitioned by notice month and the per-day rollup is rebuilt for
     the months touched.  Late notices update their own day."""
     home = stream_home(spark, "hie_lag", base)
-    fine, daily, tag = f"{home}/encounters", f"{home}/daily", _tag(home)
+    fine = VersionedTable(f"{home}/encounters", ("notice_date", "hie_encounter_id"), ("messages",), "notice_month")
+    daily, tag = f"{home}/daily", _tag(home)
     msgs = stream_feed(spark, base, "hie_encounters", max_files) \
         .where(F.col("notified_timestamp").isNotNull()) \
         .dropDuplicates(["hie_encounter_id", "message_type"]) \
@@ -183,10 +188,7 @@ def start_hie_lag(spark: SparkSession, base: str, available_now: bool = True,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("notice_month", month_start("notice_date"))
-        merge_newest(batch.sparkSession, rows, fine, ["notice_date", "hie_encounter_id"],
-                     [F.col("messages").desc()], "notice_month", f"{tag}-{batch_id}")
-        _rollup_touched(batch.sparkSession, fine, daily,
-                        rows.select("notice_month").distinct(), "notice_month", daily_rollup)
+        _merge_and_roll_up(rows, fine, f"{tag}-{batch_id}", daily, daily_rollup)
 
     writer = _start(per.writeStream.outputMode("update").foreachBatch(sink), home,
                     available_now)
@@ -215,7 +217,9 @@ def start_intake_volume(spark: SparkSession, base: str, available_now: bool = Tr
     """Raw rows per (hour, source, event version) counted by a streaming
     aggregation; the hourly rollup is rebuilt for the months touched."""
     home = stream_home(spark, "intake_volume", base)
-    fine, hourly, tag = f"{home}/versions", f"{home}/hourly", _tag(home)
+    fine = VersionedTable(f"{home}/versions", ("hour", "source_system", "event_id", "created_timestamp"),
+                          ("rows",), "month")
+    hourly, tag = f"{home}/hourly", _tag(home)
     rows = stream_feed(spark, base, "clinical_events", max_files).select(
         _hour("created_timestamp").alias("hour"),
         "source_system", "event_id", "created_timestamp",
@@ -232,11 +236,7 @@ def start_intake_volume(spark: SparkSession, base: str, available_now: bool = Tr
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         df = batch.withColumn("month", month_start(F.to_date("hour")))
-        merge_newest(batch.sparkSession, df, fine,
-                     ["hour", "source_system", "event_id", "created_timestamp"],
-                     [F.col("rows").desc()], "month", f"{tag}-{batch_id}")
-        _rollup_touched(batch.sparkSession, fine, hourly, df.select("month").distinct(),
-                        "month", hourly_rollup)
+        _merge_and_roll_up(df, fine, f"{tag}-{batch_id}", hourly, hourly_rollup)
 
     writer = _start(per.writeStream.outputMode("update").foreachBatch(sink), home,
                     available_now)
@@ -256,7 +256,7 @@ def start_claims_resubmission(spark: SparkSession, base: str, available_now: boo
     """Per claim, versions and first and latest amount and status, kept by a
     streaming aggregation over distinct versions and upserted by claim."""
     home = stream_home(spark, "claims_resubmission", base)
-    table, tag = f"{home}/claims", _tag(home)
+    table, tag = VersionedTable(f"{home}/claims", ("claim_id",), ("versions", "last_received")), _tag(home)
     versions = stream_feed(spark, base, "claims", max_files) \
         .dropDuplicates(["claim_id", "received_timestamp"])
     per = versions.groupBy("claim_id").agg(
@@ -270,10 +270,7 @@ def start_claims_resubmission(spark: SparkSession, base: str, available_now: boo
         F.max_by("claim_status", "received_timestamp").alias("last_status"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("bucket", hash_bucket("claim_id", 64))
-        merge_newest(batch.sparkSession, rows, table, ["claim_id"],
-                     [F.col("versions").desc(), F.col("last_received").desc()], "bucket",
-                     f"{tag}-{batch_id}")
+        table.merge(batch, f"{tag}-{batch_id}")
 
     writer = _start(per.writeStream.outputMode("update").foreachBatch(sink), home,
                     available_now)
@@ -284,7 +281,7 @@ def claims_resubmission_stream(spark: SparkSession, base: str) -> DataFrame:
     """Claims resubmitted at least once, with first and latest values."""
     query, table = start_claims_resubmission(spark, base)
     _run(query)
-    return read_current(spark, table).where(F.col("versions") >= 2).select(
+    return table.current(spark).where(F.col("versions") >= 2).select(
         "claim_id", "patient_id", "service_date", "versions", "first_received",
         "last_received", "first_amount", "last_amount", "last_status")
 
@@ -294,9 +291,9 @@ def start_late_arrivals(spark: SparkSession, base: str, available_now: bool = Tr
                         max_files: int | None = None):
     """Versions and late versions per admission month and source system,
     kept by a streaming aggregation over distinct event versions and
-    upserted by (month, source) into a table partitioned by month."""
+    upserted by (month, source)."""
     home = stream_home(spark, "late_arrivals", base)
-    table, tag = f"{home}/arrivals", _tag(home)
+    table, tag = VersionedTable(f"{home}/arrivals", ("admit_month", "source_system"), ("versions",)), _tag(home)
     rows = stream_feed(spark, base, "clinical_events", max_files) \
         .dropDuplicates(["event_id", "created_timestamp"]) \
         .where(F.col("admit_date").isNotNull()) \
@@ -307,8 +304,7 @@ def start_late_arrivals(spark: SparkSession, base: str, available_now: bool = Tr
         F.max("delay").alias("max_delay_days"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_newest(batch.sparkSession, batch, table, ["admit_month", "source_system"],
-                     [F.col("versions").desc()], "admit_month", f"{tag}-{batch_id}")
+        table.merge(batch, f"{tag}-{batch_id}")
 
     writer = _start(per.writeStream.outputMode("update").foreachBatch(sink), home,
                     available_now)
@@ -320,7 +316,7 @@ def late_event_arrivals_stream(spark: SparkSession, base: str) -> DataFrame:
     read as a stream (same result as the batch measure)."""
     query, table = start_late_arrivals(spark, base)
     _run(query)
-    return read_current(spark, table).select(
+    return table.current(spark).select(
         "admit_month", "source_system", "versions", "late_30", "late_90", "max_delay_days")
 
 # --- independent SQL (DuckDB) for the final results over the whole feed ---------------

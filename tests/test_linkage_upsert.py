@@ -60,25 +60,30 @@ def test_merge_in_any_batches_equals_one_curation(spark):
         got = versions.event_version_upsert(spark, base, cutoff)
         assert sorted(map(tuple, got.collect())) == expected
     table = work_path(spark, "tables", "test-store", unique=True)
-    versions.init_event_store(spark, table, raw.where("false"))
     parts = raw.randomSplit([1.0, 1.0, 1.0], seed=3)
     for n, part in enumerate(reversed(parts)):
-        versions.merge_event_versions(spark, table, part, f"part-{n}")
-    versions.merge_event_versions(spark, table, parts[0], "again")
+        versions.merge_event_versions(table, part, f"part-{n}")
+    versions.merge_event_versions(table, parts[0], "again")
     assert sorted(map(tuple, versions.curated_store(spark, table).collect())) == expected
 
 
-def test_rerun_of_a_batch_reuses_its_staging_copy(spark):
+def test_a_batch_is_appended_once_and_runs_are_merged(spark):
+    """A small batch adds one run and leaves the others; the same batch again
+    adds nothing; after eight batches one run holds them all."""
     rows = _versions(2)
     base = write_feeds(spark, {"clinical_events": rows})
     raw = curation.Feeds(spark, base).clinical_events
-    table = work_path(spark, "tables", "test-store", unique=True)
-    versions.init_event_store(spark, table, raw.where(F.col("event_id") < 30))
-    late = raw.where(F.col("event_id") >= 30)
-    versions.merge_event_versions(spark, table, late, "b1")
-    first = sorted(map(tuple, versions.curated_store(spark, table).collect()))
-    versions.merge_event_versions(spark, table, late, "b1")
-    assert sorted(map(tuple, versions.curated_store(spark, table).collect())) == first
+    path = work_path(spark, "tables", "test-store", unique=True)
+    store = versions.event_store(path)
+    for n in range(9):
+        part = raw.where(F.pmod(F.xxhash64("event_id", "created_timestamp"), F.lit(9)) == n)
+        for _ in range(2):
+            versions.merge_event_versions(path, part, f"b{n}")
+            assert len(store._runs(spark)) == n + 1 + (n >= 7)
+    assert len(store.replaced_runs(spark)) == 8
+    assert len({f.split("/")[-2] for f in store.current(spark).inputFiles()}) == 2
+    expected = sorted(map(tuple, curation.split_events(raw)[0].collect()))
+    assert sorted(map(tuple, versions.curated_store(spark, path).collect())) == expected
 
 
 def test_components_of_a_long_shuffled_chain(spark):

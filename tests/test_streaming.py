@@ -8,7 +8,9 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from carelens.plans import curation
@@ -61,8 +63,8 @@ def test_streaming_match_equals_batch_match(spark, sf0001):
     _land(spark, sf0001, "authorizations", 1, dest=dest)
     query, table = jobs.start_authorization_match(spark, dest, max_files=1)
     query.awaitTermination()
-    from carelens.operators.upsert import read_current
-    got = read_current(spark, table, deleted_col="reason").select(
+    from carelens.plans.versions import event_store
+    got = event_store(table).current(spark, deleted_col="reason").select(
         "event_id", "patient_id", "admit_date", "authorization_id", "auth_start_date",
         "match_rank")
     assert _rows(got) == _rows(best_authorization_match(spark, sf0001))
@@ -99,24 +101,27 @@ def test_upsert_restart_after_a_failure_inside_a_batch(spark, sf0001, monkeypatc
     from carelens.plans.versions import curated_store
     dest = _land(spark, sf0001, "clinical_events", 3)
     real = DataFrameWriter.parquet
-    calls = {"data": 0}
+    calls = {"runs": 0}
 
     def flaky(self, path, *args, **kwargs):
-        # Made-up failure for the test: the second replacement of stored
-        # partitions dies after that batch's staging copy is complete.
-        if path.endswith("/store/data"):
-            calls["data"] += 1
-            if calls["data"] == 2:
+        # Made-up failures for the test: the second batch dies before its run
+        # is written, and later once more after it is complete.
+        if "/store/run=" in path:
+            calls["runs"] += 1
+            if calls["runs"] == 2:
                 raise RuntimeError("simulated executor loss")
+            real(self, path, *args, **kwargs)
+            if calls["runs"] == 3:
+                raise RuntimeError("simulated executor loss")
+            return None
         return real(self, path, *args, **kwargs)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", flaky)
-    query, table = jobs.start_event_upsert(spark, dest, max_files=1)
-    try:
-        query.awaitTermination()
-    except Exception:
-        pass
-    assert calls["data"] == 2
+    for failed in (2, 3):
+        query, table = jobs.start_event_upsert(spark, dest, max_files=1)
+        with pytest.raises(StreamingQueryException):
+            query.awaitTermination()
+        assert calls["runs"] == failed
     monkeypatch.setattr(DataFrameWriter, "parquet", real)
     query, table = jobs.start_event_upsert(spark, dest, max_files=1)
     query.awaitTermination()
