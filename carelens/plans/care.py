@@ -15,6 +15,7 @@ from carelens.plans.curation import (
     FIRST_NOTICE_ENCOUNTERS_SQL, EVENT_TYPES, as_code, curated_authorizations, curated_claims,
     curated_events, first_notice_encounters,
 )
+from carelens.plans.matching import AUTHORIZATION_MATCH_JOB_SQL, best_match
 from carelens.sources import Feeds
 
 
@@ -120,6 +121,34 @@ def notification_timing_job(spark: SparkSession, base: str) -> DataFrame:
     return write_table(out, f"{output_root(spark, base)}/notification_timing")
 
 
+def authorization_lead_time(spark: SparkSession, base: str) -> DataFrame:
+    """How many days before admission authorizations are approved, per type
+    and office.
+
+    Counts every admission with its nearest authorization.  Approval is the
+    first time that any version of the authorization was APPROVED.
+    """
+    f = Feeds(spark, base)
+    admissions = curated_events(f).where(F.col("event_type") == "ADMISSION")
+    auths = curated_authorizations(f)
+    matched = best_match(admissions, auths, f.starts("clinical_events", "authorizations")) \
+        .where("authorization_id IS NOT NULL").select("event_id", "authorization_id")
+    approved = f.authorizations.where(F.col("status") == "APPROVED").groupBy("authorization_id") \
+        .agg(F.min("updated_timestamp").alias("approved"))
+    rows = admissions.select("event_id", "admit_date", "office_id").join(matched, "event_id") \
+        .join(auths.select("authorization_id", "auth_type"), "authorization_id") \
+        .join(approved, "authorization_id", "left") \
+        .withColumn("lead_days", F.datediff("admit_date", F.to_date("approved")))
+    lead = F.col("lead_days")
+    return rows.groupBy("auth_type", "office_id").agg(
+        F.count(F.lit(1)).alias("admissions"), F.count_if(lead.isNull()).alias("never_approved"),
+        F.count_if(lead < 0).alias("approved_late"), F.avg(lead).alias("mean_lead_days"),
+        F.min(lead).alias("min_lead_days"), F.max(lead).alias("max_lead_days")) \
+        .join(f.offices.select("office_id", "office_name"), "office_id", "left") \
+        .select("auth_type", "office_id", "office_name", "admissions", "never_approved", "approved_late",
+                "mean_lead_days", "min_lead_days", "max_lead_days")
+
+
 def stay_episodes(spark: SparkSession, base: str) -> DataFrame:
     """Overlapping or back-to-back stays of a patient chained into episodes."""
     stays = curated_events(Feeds(spark, base)).where(F.col("discharge_date").isNotNull())
@@ -361,3 +390,17 @@ SELECT home_office_id, office_id, count(DISTINCT patient_id) AS patients, count(
              + 0.5) / 10 AS pct_of_events
 FROM seen GROUP BY home_office_id, office_id
 """
+
+AUTHORIZATION_LEAD_TIME_SQL = f"""
+WITH matches AS ({AUTHORIZATION_MATCH_JOB_SQL}), ce AS ({CURATED_EVENTS_SQL}),
+found AS (SELECT (SELECT any_value(replace(upper(trim(auth_type)), ' ', '_') ORDER BY updated_timestamp DESC)
+                  FROM authorizations a WHERE a.authorization_id = m.authorization_id) AS auth_type, office_id,
+                 CAST(ce.admit_date - CAST((SELECT min(updated_timestamp) FROM authorizations a
+                   WHERE a.authorization_id = m.authorization_id AND status = 'APPROVED') AS DATE) AS INTEGER) AS days
+          FROM matches m JOIN ce USING (event_id) WHERE event_type = 'ADMISSION' AND authorization_id IS NOT NULL)
+SELECT auth_type, office_id, (SELECT office_name FROM offices o WHERE o.office_id = found.office_id) AS office_name,
+       count(*) AS admissions, count(*) - count(days) AS never_approved,
+       count(*) FILTER (WHERE days < 0) AS approved_late, avg(days) AS mean_lead_days,
+       min(days) AS min_lead_days, max(days) AS max_lead_days
+FROM found GROUP BY auth_type, office_id
+"""
