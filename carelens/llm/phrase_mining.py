@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,9 @@ SAMPLE, IN_SAMPLE = 0.03, 2
 COVERED_PERCENT = 80
 # The bit set takes 4 MB.
 _BITS = 25
+# The phrases are counted in so many parts, one after the other, so that a
+# task adds up only a part of them at a time.
+PARTS = 2
 # Words of all languages that a task holds before it writes them as blocks.
 BLOCK_WORDS = 300_000
 _SLICE = 1 << 20
@@ -164,12 +168,15 @@ def _distinct(codes: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray,
 
 
 def _tally(words: pa.Array, hashes: np.ndarray, codes: np.ndarray, proposed: np.ndarray,
-           before: np.ndarray | None) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
+           before: np.ndarray | None, part: int, parts: int) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
     """(words in the phrase, phrases, counts) of a block: what ``proposed``
-    and its border hold and the earlier proposal ``before`` did not."""
+    and its border hold and the earlier proposal ``before`` did not.  A phrase
+    belongs to one of ``parts`` parts by the hash of all its words but the last."""
+    in_part = lambda phrases: phrases % np.uint64(parts) == part
     if before is None:
         found = np.bincount(codes, minlength=len(words))[1:]
-        yield 1, words[1:].filter(pa.array(found > 0)), found[found > 0]
+        wanted = (found > 0) & in_part(hashes[1:])
+        yield 1, words[1:].filter(pa.array(wanted)), found[wanted]
     # Places of the phrases that are proposed, their hashes, and whether the
     # earlier proposal held them.
     known = _has(proposed, hashes)
@@ -181,10 +188,11 @@ def _tally(words: pa.Array, hashes: np.ndarray, codes: np.ndarray, proposed: np.
         # Phrases whose two parts of one word less are proposed.
         pair = np.flatnonzero(at[1:] == at[:-1] + 1)
         at, phrase, old = at[pair], phrase[pair], old[pair] & old[pair + 1]
-        if not old.all():
-            start, counts = _distinct(codes, at[~old], size)
-            parts = [words.take(pa.array(codes[start + k])) for k in range(size)]
-            yield size, pc.binary_join_element_wise(*parts, b" "), counts
+        new = at[~old & in_part(phrase)]
+        if len(new):
+            start, counts = _distinct(codes, new, size)
+            columns = [words.take(pa.array(codes[start + k])) for k in range(size)]
+            yield size, pc.binary_join_element_wise(*columns, b" "), counts
         if size < LONGEST:
             phrase = _longer(phrase, hashes[codes[at + size - 1]])
             inside = _has(proposed, phrase)
@@ -194,9 +202,10 @@ def _tally(words: pa.Array, hashes: np.ndarray, codes: np.ndarray, proposed: np.
 
 
 def count_phrases(blocks: DataFrame, proposed: np.ndarray | None, before: np.ndarray | None,
-                  least: int) -> DataFrame:
+                  least: int, part: int = 0, parts: int = 1) -> DataFrame:
     """(lang, phrase, size, f) of the phrases found at least ``least`` times
-    among those that ``proposed`` adds to ``before``; None proposes all."""
+    among those that ``proposed`` adds to ``before``; None proposes all.
+    Counts one of ``parts`` parts of the phrases."""
     everything = np.full(1 << (_BITS - 6), ~np.uint64(0)) if proposed is None else proposed
     shared = blocks.sparkSession.sparkContext.broadcast((everything, before))
 
@@ -207,7 +216,7 @@ def count_phrases(blocks: DataFrame, proposed: np.ndarray | None, before: np.nda
                 hashes = np.frombuffer(hashes, np.uint64)
                 words = pa.Array.from_buffers(pa.binary(), len(hashes), [None, borders, text])
                 codes = np.frombuffer(codes, np.int32)
-                for size, phrases, found in _tally(words, hashes, codes, *shared.value):
+                for size, phrases, found in _tally(words, hashes, codes, *shared.value, part, parts):
                     counted = pa.RecordBatch.from_arrays(
                         [pa.array([lang] * len(found), pa.string()), phrases,
                          pa.array(np.full(len(found), size, np.int32)), pa.array(found, pa.int64())],
@@ -229,7 +238,9 @@ def frequent_phrases(blocks: DataFrame, support: int = SUPPORT) -> DataFrame:
     sample = count_phrases(blocks.sample(SAMPLE, seed=7), None, None, IN_SAMPLE)
     before, proposed, frequent = None, phrase_bits(sample.where(F.col("size") < LONGEST)), None
     while True:
-        found = stored(count_phrases(blocks, proposed, before, support), "phrases")
+        found = reduce(DataFrame.unionByName, [
+            stored(count_phrases(blocks, proposed, before, support, part, PARTS), "phrases")
+            for part in range(PARTS)])
         frequent = found if frequent is None else frequent.unionByName(found)
         wider = proposed | phrase_bits(found.where(F.col("size") < LONGEST))
         if np.array_equal(wider, proposed):
