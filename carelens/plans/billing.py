@@ -85,7 +85,7 @@ def claim_payment_job(spark: SparkSession, base: str) -> DataFrame:
 
 def covered_members(coverage: DataFrame, first, last) -> DataFrame:
     """(payer_id, month, members) for every month from ``first`` to ``last``
-    in which a payer covers somebody.
+    (None: no month) in which a payer covers somebody.
 
     Coverages of a patient are merged into runs of months; a run counts +1 in
     its first month and -1 after its last, so none is expanded into months.
@@ -93,7 +93,7 @@ def covered_members(coverage: DataFrame, first, last) -> DataFrame:
     runs = coverage.where("coverage_end IS NULL OR coverage_end >= coverage_start").select(
         "payer_id", "patient_id", F.greatest(month_start("coverage_start"), F.lit(first)).alias("start"),
         F.least(F.last_day(F.coalesce("coverage_end", F.lit(last))), F.last_day(F.lit(last))).alias("end")) \
-        .where(F.col("start") <= F.col("end"))
+        .where(F.lit(first is not None) & (F.col("start") <= F.col("end")))
     runs = merge_intervals(runs, ["payer_id", "patient_id"], "start", "end")
     changes = runs.select("payer_id", F.inline(F.array(
         F.struct(F.col("span_start").alias("month"), F.lit(1).alias("change")),
