@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.columns import blank_to_null
 from carelens.operators.dedup import latest_version
-from carelens.operators.intervals import overlap_pairs
+from carelens.operators.intervals import merge_intervals, overlap_pairs
 from carelens.plans.common import output_root, write_table
 from carelens.plans.curation import CURATED_CLAIMS_SQL, curated_claims
 from carelens.sources import Feeds
@@ -23,13 +23,20 @@ SYSTEMS = {
 
 def covering_pairs(feeds: Feeds, claims: DataFrame) -> DataFrame:
     """(claim_id, payer_id) of every payer whose coverage of the patient
-    holds on the service date; open coverage has no end."""
+    holds on the service date, once for each row of ``claims``; open coverage
+    has no end.
+
+    Coverage lasts for years, so spreading it over date bins would multiply
+    it.  Merged, a payer has few spans of even the busiest patient, and the
+    patient alone is key enough.
+    """
     visits = claims.select("claim_id", "patient_id", "service_date", F.col("service_date").alias("service_end"))
-    coverage = feeds.payer_members.select("patient_id", "payer_id", "coverage_start", "coverage_end")
-    return overlap_pairs(visits, coverage, ["patient_id"], ("service_date", "service_end"),
-                         ("coverage_start", "coverage_end"), null_end="open",
-                         starts=feeds.starts("claims", "payer_members")) \
-        .select("claim_id", "payer_id").distinct()
+    end = F.coalesce("coverage_end", F.lit("9999-12-31").cast("date"))
+    coverage = feeds.payer_members.withColumn("coverage_end", end).where("coverage_start <= coverage_end")
+    spans = merge_intervals(coverage, ["patient_id", "payer_id"], "coverage_start", "coverage_end")
+    return overlap_pairs(visits, spans, ["patient_id"], ("service_date", "service_end"),
+                         ("span_start", "span_end"), bin_days=None) \
+        .select("claim_id", "payer_id")
 
 
 def claim_coverage_job(spark: SparkSession, base: str) -> DataFrame:
@@ -37,8 +44,10 @@ def claim_coverage_job(spark: SparkSession, base: str) -> DataFrame:
     those that processed it, written as the claim coverage table."""
     feeds = Feeds(spark, base)
     claims = curated_claims(feeds).select("claim_id", "patient_id", "service_date")
+    # Stored feeds are far smaller than their rows in memory, so Spark might
+    # broadcast a payer list per claim; a merge join needs no more shuffles.
     payers = lambda pairs, name: pairs.groupBy("claim_id").agg(
-        F.array_sort(F.collect_set("payer_id")).alias(name))
+        F.array_sort(F.collect_set("payer_id")).alias(name)).hint("merge")
     out = claims.join(payers(covering_pairs(feeds, claims), "covering_payers"), "claim_id", "left") \
         .join(payers(feeds.payer_claims, "processing_payers"), "claim_id", "left")
     covering, processing = (F.coalesce(c, F.array().cast("array<bigint>"))

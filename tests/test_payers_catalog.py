@@ -10,6 +10,7 @@ import pytest
 from carelens.plans import catalog, payers, providers
 from carelens.plans.curation import CURATED_CLAIMS_SQL
 from carelens.sources import Feeds
+from tests.feeds import claim, d, write_feeds
 from tests.oracle import duck
 
 
@@ -46,6 +47,28 @@ def test_all_payers_at_once_equal_separate_runs(spark, odd):
             == _one_payer(con, payer)
 
 
+def _member(coverage_id, payer_id, patient_id, start, end=None):
+    return dict(coverage_id=coverage_id, payer_id=payer_id, patient_id=patient_id, coverage_start=d(start),
+                coverage_end=d(end) if end else None, pcp_npi=None)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_long_coverage_is_joined_without_copies(spark):
+    base = write_feeds(spark, {
+        "claims": [claim(k, 7, f"{1990 + k}-06-01") for k in range(1, 31)] + [claim(40, 8, "2000-01-01")],
+        "payer_members": [_member(1, 1, 7, "1991-01-01"), _member(2, 2, 7, "1995-01-01", "1999-12-31"),
+                          _member(3, 2, 7, "2000-01-01", "2001-06-01"), _member(4, 2, 7, "1996-01-01", "1996-02-01"),
+                          _member(5, 3, 7, "2010-01-01", "2000-01-01"), _member(6, 2, 7, "2003-06-01", "2003-06-01")]})
+    feeds = Feeds(spark, base)
+    pairs = payers.covering_pairs(feeds, feeds.claims)
+    assert Counter(map(tuple, pairs.collect())) == Counter(
+        [(k, 1) for k in range(1, 31)] + [(k, 2) for k in (5, 6, 7, 8, 9, 10, 11, 13)])
+    assert "Generate" not in _plan(pairs)
+
+
 @pytest.fixture(scope="module")
 def published(spark, odd):
     return sorted(map(tuple, catalog.catalog_publish_job(spark, odd).collect()))
