@@ -83,8 +83,9 @@ def multi_payer_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     claims = write_table(
         curated_claims(feeds).select("claim_id", "patient_id", "service_date", "billing_npi", "claim_status"),
         f"{output_root(spark, base)}/payer_claim_keys")
+    # The claims' files may be small enough for a broadcast when their rows are not.
     decisions = latest_version(feeds.payer_claims, ["payer_claim_id"], "processed_timestamp") \
-        .where("claim_id IS NOT NULL").join(claims, "claim_id", "left")
+        .where("claim_id IS NOT NULL").join(claims.hint("merge"), "claim_id", "left")
     known = lambda rows, subject, key, bits: rows.select(
         "payer_id", F.lit(subject).alias("subject"), F.col(key).cast("string").alias("key"), bits.alias("bits"))
     members = feeds.payer_members.withColumn("pcp_npi", blank_to_null("pcp_npi"))

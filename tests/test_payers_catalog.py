@@ -69,6 +69,15 @@ def test_long_coverage_is_joined_without_copies(spark):
     assert "Generate" not in _plan(pairs)
 
 
+def test_reconciliation_sends_no_claims_to_every_task(spark):
+    base = write_feeds(spark, {"claims": [claim(1, 7, "2024-01-01")], "payer_members": [_member(1, 1, 7, "2020-01-01")]})
+    found = payers.multi_payer_reconciliation(spark, base)
+    assert {(r.subject, tuple(r.systems), r.records) for r in found.collect()} == {
+        ("members", ("member_file",), 1), ("claims", ("covered",), 1)}
+    assert "BroadcastHashJoin [claim_id" not in _plan(found)
+    assert "Generate" not in _plan(found)
+
+
 @pytest.fixture(scope="module")
 def published(spark, odd):
     return sorted(map(tuple, catalog.catalog_publish_job(spark, odd).collect()))
