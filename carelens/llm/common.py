@@ -15,14 +15,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(feed_path(base, name))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
     Cuts the lineage, survives lost executors, and lets Spark decide on a
     broadcast by the true size of the files.
     """
     path = work_path(df.sparkSession, "llm", name, unique=True)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -8,9 +8,14 @@ cannot be frequent unless its parts are, so if no phrase of the border turns
 out frequent, none is missing.  Otherwise the frequent ones join the proposal
 and another pass counts what that adds to the border, until nothing does.
 
+Most phrases of the border are rare.  So that they need not be shuffled as
+text, each pass first adds up their occurrences by a part of their hash (the
+PCY method), at two bytes each.  Only phrases whose hash part is frequent are
+then counted by their text.
+
 The proposal travels to the tasks as a bit set of fixed size.  Phrases that
 share a bit with a proposed one are counted too, which costs time but changes
-no result.
+no result.  The same holds for frequent hash parts.
 
 A phrase scores high when it accounts for much of the occurrences of the two
 parts into which it is cut, at the cut where it does so least.
@@ -20,7 +25,6 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +44,11 @@ SAMPLE, IN_SAMPLE = 0.03, 2
 COVERED_PERCENT = 80
 # The bit set takes 4 MB.
 _BITS = 25
-# The phrases are counted in so many parts, one after the other, so that a
-# task adds up only a part of them at a time.
-PARTS = 2
+# Words for each hash part that is counted, and the most bits of a part: the
+# bit set of the frequent ones takes 128 MB at most, 4 MB for 130 million words.
+_WORDS_PER_PLACE, _MOST_BITS = 4, 30
+# Occurrences that a task holds before it writes them.
+_HELD = 1 << 22
 # Words of all languages that a task holds before it writes them as blocks.
 BLOCK_WORDS = 300_000
 _SLICE = 1 << 20
@@ -53,6 +59,8 @@ _NORMAL = bytes.maketrans(string.ascii_uppercase.encode() + b"\t,;:!?\n\v\f\r",
                           string.ascii_lowercase.encode() + b" .........")
 _STOP = b"."
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+# The bit set that holds every phrase.
+_ALL = np.full(1, ~np.uint64(0))
 
 
 class _Codes(dict):
@@ -129,7 +137,7 @@ def _longer(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes >> np.uint64(64 - _BITS)
+    at = hashes >> np.uint64(64 - (64 * len(bits) - 1).bit_length())
     return (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
@@ -167,16 +175,11 @@ def _distinct(codes: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray,
         kind = np.unique(key, return_inverse=True)[1]
 
 
-def _tally(words: pa.Array, hashes: np.ndarray, codes: np.ndarray, proposed: np.ndarray,
-           before: np.ndarray | None, part: int, parts: int) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
-    """(words in the phrase, phrases, counts) of a block: what ``proposed``
-    and its border hold and the earlier proposal ``before`` did not.  A phrase
-    belongs to one of ``parts`` parts by the hash of all its words but the last."""
-    in_part = lambda phrases: phrases % np.uint64(parts) == part
-    if before is None:
-        found = np.bincount(codes, minlength=len(words))[1:]
-        wanted = (found > 0) & in_part(hashes[1:])
-        yield 1, words[1:].filter(pa.array(wanted)), found[wanted]
+def _border(hashes: np.ndarray, codes: np.ndarray, proposed: np.ndarray,
+            before: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(words in the phrase, places, hashes) of all occurrences in a block of
+    the phrases of two words or more that ``proposed`` and its border hold and
+    the earlier proposal ``before`` did not."""
     # Places of the phrases that are proposed, their hashes, and whether the
     # earlier proposal held them.
     known = _has(proposed, hashes)
@@ -187,27 +190,88 @@ def _tally(words: pa.Array, hashes: np.ndarray, codes: np.ndarray, proposed: np.
     for size in range(2, LONGEST + 1):
         # Phrases whose two parts of one word less are proposed.
         pair = np.flatnonzero(at[1:] == at[:-1] + 1)
-        at, phrase, old = at[pair], phrase[pair], old[pair] & old[pair + 1]
-        new = at[~old & in_part(phrase)]
-        if len(new):
-            start, counts = _distinct(codes, new, size)
-            columns = [words.take(pa.array(codes[start + k])) for k in range(size)]
-            yield size, pc.binary_join_element_wise(*columns, b" "), counts
+        at, old = at[pair], old[pair] & old[pair + 1]
+        phrase = _longer(phrase[pair], hashes[codes[at + size - 1]])
+        yield size, at[~old], phrase[~old]
         if size < LONGEST:
-            phrase = _longer(phrase, hashes[codes[at + size - 1]])
             inside = _has(proposed, phrase)
             at, phrase, old = at[inside], phrase[inside], old[inside]
             if before is not None:
                 old &= _has(before, phrase)
 
 
-def count_phrases(blocks: DataFrame, proposed: np.ndarray | None, before: np.ndarray | None,
-                  least: int, part: int = 0, parts: int = 1) -> DataFrame:
+def _packed(places: np.ndarray, least: int) -> pa.RecordBatch:
+    """The places, at most ``least`` times each, as runs of their low 16 bits
+    by the bits above."""
+    places = np.sort(places)
+    wanted = np.ones(len(places), bool)
+    wanted[least:] = places[least:] != places[:-least]
+    places = places[wanted]
+    runs, starts = np.unique(places >> np.uint32(16), return_index=True)
+    borders = (np.append(starts, len(places)) * 2).astype(np.int32)
+    low = pa.Array.from_buffers(pa.binary(), len(runs), [
+        None, pa.py_buffer(borders), pa.py_buffer(places.astype(np.uint16))])
+    return pa.RecordBatch.from_arrays([pa.array(runs.astype(np.int32)), low], names=["run", "places"])
+
+
+def likely_phrases(blocks: DataFrame, proposed: np.ndarray, before: np.ndarray | None, least: int,
+                   n_words: int) -> np.ndarray:
+    """A bit set with every phrase of two words or more that is found at least
+    ``least`` times among those that ``proposed`` adds to ``before``, and with
+    few others."""
+    n_bits = min(max((n_words // _WORDS_PER_PLACE).bit_length(), 16), _MOST_BITS)
+    shared = blocks.sparkSession.sparkContext.broadcast((proposed, before))
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for hashes, codes in zip(*batch.columns):
+                hashes, codes = np.frombuffer(hashes.as_buffer(), np.uint64), np.frombuffer(codes.as_buffer(), np.int32)
+                for _, _, phrases in _border(hashes, codes, *shared.value):
+                    held.append((phrases >> np.uint64(64 - n_bits)).astype(np.uint32))
+                    size += len(phrases)
+                if size >= _HELD:
+                    yield _packed(np.concatenate(held), least)
+                    held, size = [], 0
+        if size:
+            yield _packed(np.concatenate(held), least)
+
+    def frequent(run: pa.Table) -> pa.Table:
+        found = np.zeros(1 << 16, np.int64)
+        for part in run["places"]:
+            found += np.bincount(np.frombuffer(part.as_buffer(), np.uint16), minlength=1 << 16)
+        return pa.table({"run": run["run"][:1], "bits": [np.packbits(found >= least, bitorder="little").tobytes()]})
+
+    runs = blocks.select("hashes", "codes").mapInArrow(places, "run int, places binary") \
+        .groupBy("run").applyInArrow(frequent, "run int, bits binary").toArrow()
+    bits = np.zeros((1 << (n_bits - 16), 1 << 10), np.uint64)
+    for run, found in zip(runs["run"].to_pylist(), runs["bits"]):
+        bits[run] = np.frombuffer(found.as_buffer(), np.uint64)
+    return bits.reshape(-1)
+
+
+def _tally(words: pa.Array, hashes: np.ndarray, codes: np.ndarray, proposed: np.ndarray,
+           before: np.ndarray | None, likely: np.ndarray) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
+    """(words in the phrase, phrases, counts) of a block: what ``proposed``
+    and its border hold and the earlier proposal ``before`` did not; of two
+    words or more, only what ``likely`` holds."""
+    if before is None:
+        found = np.bincount(codes, minlength=len(words))[1:]
+        yield 1, words[1:].filter(pa.array(found > 0)), found[found > 0]
+    for size, at, phrases in _border(hashes, codes, proposed, before):
+        at = at[_has(likely, phrases)]
+        if len(at):
+            start, counts = _distinct(codes, at, size)
+            columns = [words.take(pa.array(codes[start + k])) for k in range(size)]
+            yield size, pc.binary_join_element_wise(*columns, b" "), counts
+
+
+def count_phrases(blocks: DataFrame, proposed: np.ndarray, before: np.ndarray | None,
+                  least: int, likely: np.ndarray) -> DataFrame:
     """(lang, phrase, size, f) of the phrases found at least ``least`` times
-    among those that ``proposed`` adds to ``before``; None proposes all.
-    Counts one of ``parts`` parts of the phrases."""
-    everything = np.full(1 << (_BITS - 6), ~np.uint64(0)) if proposed is None else proposed
-    shared = blocks.sparkSession.sparkContext.broadcast((everything, before))
+    among those that ``proposed`` adds to ``before``.  ``likely`` holds those
+    of two words or more that can be found so often."""
+    shared = blocks.sparkSession.sparkContext.broadcast((proposed, before, likely))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,7 +280,7 @@ def count_phrases(blocks: DataFrame, proposed: np.ndarray | None, before: np.nda
                 hashes = np.frombuffer(hashes, np.uint64)
                 words = pa.Array.from_buffers(pa.binary(), len(hashes), [None, borders, text])
                 codes = np.frombuffer(codes, np.int32)
-                for size, phrases, found in _tally(words, hashes, codes, *shared.value, part, parts):
+                for size, phrases, found in _tally(words, hashes, codes, *shared.value):
                     counted = pa.RecordBatch.from_arrays(
                         [pa.array([lang] * len(found), pa.string()), phrases,
                          pa.array(np.full(len(found), size, np.int32)), pa.array(found, pa.int64())],
@@ -235,12 +299,13 @@ def count_phrases(blocks: DataFrame, proposed: np.ndarray | None, before: np.nda
 def frequent_phrases(blocks: DataFrame, support: int = SUPPORT) -> DataFrame:
     """(lang, phrase, size, f) of every phrase of at most ``LONGEST`` words
     that occurs at least ``support`` times in its language."""
-    sample = count_phrases(blocks.sample(SAMPLE, seed=7), None, None, IN_SAMPLE)
+    n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
+    sampled = blocks.sample(SAMPLE, seed=7)
+    sample = count_phrases(sampled, _ALL, None, IN_SAMPLE, likely_phrases(sampled, _ALL, None, IN_SAMPLE, n_words))
     before, proposed, frequent = None, phrase_bits(sample.where(F.col("size") < LONGEST)), None
     while True:
-        found = reduce(DataFrame.unionByName, [
-            stored(count_phrases(blocks, proposed, before, support, part, PARTS), "phrases")
-            for part in range(PARTS)])
+        likely = likely_phrases(blocks, proposed, before, support, n_words)
+        found = stored(count_phrases(blocks, proposed, before, support, likely), "phrases")
         frequent = found if frequent is None else frequent.unionByName(found)
         wider = proposed | phrase_bits(found.where(F.col("size") < LONGEST))
         if np.array_equal(wider, proposed):
@@ -283,7 +348,7 @@ def mine_phrases(docs: DataFrame, support: int = SUPPORT, top: int = TOP) -> Dat
     and repeated rows count as often as they stand.  A table without frequent
     phrases gives no rows.
     """
-    blocks = stored(numbered_blocks(docs), "phrase_blocks")
+    blocks = stored(numbered_blocks(docs), "phrase_blocks", compression="zstd")
     scored = score_phrases(frequent_phrases(blocks, support))
     sizes = blocks.groupBy("lang").agg(F.sum("n_words").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), F.asc("phrase"))

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from carelens.llm import phrase_mining
@@ -66,8 +67,20 @@ def test_odd_rows(odd_docs):
     assert mine_phrases(odd_docs.limit(0)).count() == 0
 
 
+def test_rare_phrases_are_screened_by_hash(spark):
+    """Of 20,000 pairs of known words, only the three frequent ones stay."""
+    rng = random.Random(2)
+    pairs = rng.sample([f"w{a} w{b}" for a in range(200) for b in range(200)], 20_000)
+    docs = spark.createDataFrame([(". ".join(pairs), "en")] + [(". ".join(pairs[:3]), "en")] * 7, "text string, lang string")
+    blocks = phrase_mining.numbered_blocks(docs.repartition(4)).cache()
+    words = phrase_mining.phrase_bits(spark.createDataFrame([(f"w{a}",) for a in range(200)], "phrase string"))
+    likely = phrase_mining.likely_phrases(blocks, words, None, 8, 40_042)
+    assert int(np.bitwise_count(likely).sum()) == 3
+    sent = phrase_mining.count_phrases(blocks, words, None, 1, likely).where("size = 2")
+    assert {(r.phrase, r.f) for r in sent.collect()} >= {(p, 8) for p in pairs[:3]} and sent.count() < 30
+
+
 def test_long_texts_are_read_in_slices(monkeypatch):
-    import numpy as np
     import pyarrow as pa
     text = pa.scalar("Ab, c\td " * 50)
     whole = np.concatenate(list(phrase_mining._numbered(text, phrase_mining._Codes({b".": 0}))))
